@@ -57,11 +57,16 @@ def bags(toks: DataFrame, id_col: str = "id", word_col: str = "word") -> DataFra
     an id holding a large share of all rows is spread over many tasks until only its
     distinct words remain; the bag is then rebuilt from (word, count) pairs.
     """
-    counts = toks.groupBy(id_col, word_col).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = counts.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(word_col, "_n"))).alias("_wc"))
+    counts = toks.groupBy(id_col, word_col).agg(F.count(F.lit(1)).alias("n"))
+    return bags_from_counts(counts, id_col, word_col)
+
+
+def bags_from_counts(counts: DataFrame, id_col: str = "id", word_col: str = "word", n_col: str = "n") -> DataFrame:
+    """Bags from (id, word, n) occurrence counts: each word repeated n times, sorted."""
+    per_id = counts.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(word_col, n_col))).alias("_wc"))
     return per_id.select(
         id_col,
-        F.flatten(F.transform("_wc", lambda x: F.array_repeat(x[word_col], x["_n"].cast("int")))).alias("words"),
+        F.flatten(F.transform("_wc", lambda x: F.array_repeat(x[word_col], x[n_col].cast("int")))).alias("words"),
     )
 
 

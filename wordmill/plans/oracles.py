@@ -17,7 +17,11 @@ def _read(name: str) -> str:
 
 def oracle(name: str) -> str:
     """The checking SQL of query ``name``, with shared definitions expanded."""
-    text = _read(f"{name}.sql")
+    return expand(_read(f"{name}.sql"))
+
+
+def expand(text: str) -> str:
+    """Expand the shared definitions ``{tweets}`` and ``{ads}`` in a checking statement."""
     for key, file in _SHARED.items():
         marker = "{" + key + "}"
         if marker in text:
