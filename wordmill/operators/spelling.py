@@ -80,18 +80,21 @@ def nearest_entries(words: DataFrame, dictionary: DataFrame, buckets: int | None
 
 
 def classify_words(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``kind``: 'number' for numbers, else 'known' for exact dictionary entries, else
-    'unknown'. ``dictionary`` holds whole-line entries in column ``word``."""
+    """Add ``kind``: 'empty' for the empty word (a stem can be empty), 'number' for
+    numbers, else 'known' for exact dictionary entries, else 'unknown'. ``dictionary``
+    holds whole-line entries in column ``word``."""
     known = dictionary.select("word").distinct().withColumn("_known", F.lit(True))
     return vocab.join(known, "word", "left").select(
         *vocab.columns,
-        F.when(is_number("word"), "number").when(F.col("_known"), "known").otherwise("unknown").alias("kind"),
+        F.when(F.col("word") == "", "empty").when(is_number("word"), "number").when(F.col("_known"), "known")
+        .otherwise("unknown").alias("kind"),
     )
 
 
 def correct_words(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Correction of every distinct ``word``: ``corrected``, the ``rule`` applied
-    ('number', 'known' or 'nearest') and ``distance`` (0 unless nearest)."""
+    ('empty', 'number', 'known' or 'nearest') and ``distance`` (0 unless nearest).
+    The empty word stays empty."""
     kinds = classify_words(vocab.select("word").distinct(), dictionary)
     unknown = kinds.where(F.col("kind") == "unknown").select("word")
     nearest = nearest_entries(unknown, dictionary)
