@@ -17,7 +17,10 @@ from wordmill.plans import sentiment
 @settings(max_examples=60, deadline=None)
 @given(
     st.lists(st.text(alphabet="abcy'-é", max_size=12), min_size=1, max_size=12),
-    st.lists(st.text(alphabet="abcyé", max_size=70), min_size=0, max_size=15),
+    st.one_of(
+        st.lists(st.text(alphabet="abcyé", max_size=32), min_size=0, max_size=15),
+        st.lists(st.text(alphabet="abcyé", max_size=70), min_size=0, max_size=15),
+    ),
 )
 def test_kernel_equals_dynamic_program(words, entries):
     got = Dictionary(entries).nearest(words)

@@ -7,7 +7,7 @@ insertions, deletions and substitutions of one character (code point), each cost
 For entries of at most 64 characters it uses the bit-vector algorithm of G. Myers, "A
 fast bit-vector algorithm for approximate string matching based on dynamic
 programming" (JACM 46(3), 1999), in the global-distance form given by H. Hyyrö (2001):
-one 64-bit column of the dynamic-programming matrix per word character, vectorized over
+one bit-vector column (32 or 64 bits) of the dynamic-programming matrix per word character, vectorized over
 all entries and a block of words at once. Longer entries use the plain two-row dynamic
 program.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-_WORD_BLOCK = 2
+_WORD_BLOCK = 4
 _ONE = np.uint64(1)
 
 
@@ -49,9 +49,15 @@ class Dictionary:
         self.m = m.astype(np.int32)
         self.empty = m == 0
         shift = np.where(m > 0, m - _ONE, np.uint64(0))
-        self.high = np.where(m > 0, np.left_shift(_ONE, shift), np.uint64(0)).astype(np.uint64)
+        high = np.where(m > 0, np.left_shift(_ONE, shift), np.uint64(0)).astype(np.uint64)
         below = np.left_shift(_ONE, np.minimum(m, np.uint64(63))) - _ONE
-        self.ones = np.where(m >= 64, np.uint64(0xFFFFFFFFFFFFFFFF), below).astype(np.uint64)
+        ones = np.where(m >= 64, np.uint64(0xFFFFFFFFFFFFFFFF), below).astype(np.uint64)
+        # Half-width lanes move half the memory when every entry fits in 32 positions;
+        # bits above an entry's length never flow down, so they need no masking.
+        self.dtype = np.uint32 if len(m) == 0 or int(m.max()) <= 32 else np.uint64
+        self.one = self.dtype(1)
+        self.high = high.astype(self.dtype)
+        self.ones = ones.astype(self.dtype)
         codes = np.full((len(self.fit_idx), 64), -1, dtype=np.int64)
         for row, i in enumerate(self.fit_idx):
             e = self.entries[i]
@@ -66,7 +72,7 @@ class Dictionary:
         mask = self._peq.get(code)
         if mask is None:
             hits = self.codes == code
-            mask = np.bitwise_or.reduce(np.where(hits, self.bits, np.uint64(0)), axis=1)
+            mask = np.bitwise_or.reduce(np.where(hits, self.bits, np.uint64(0)), axis=1).astype(self.dtype)
             self._peq[code] = mask
         return mask
 
@@ -82,9 +88,9 @@ class Dictionary:
             masks = np.stack([self._match_mask(int(c)) for c in uniq])
             shape = (n_words, n_entries)
             pv = np.broadcast_to(self.ones, shape).copy()
-            mv = np.zeros(shape, dtype=np.uint64)
-            xv, xh, ph, mh, tmp = (np.empty(shape, dtype=np.uint64) for _ in range(5))
-            high = self.high
+            mv = np.zeros(shape, dtype=self.dtype)
+            xv, xh, ph, mh, tmp = (np.empty(shape, dtype=self.dtype) for _ in range(5))
+            high, one = self.high, self.one
             for i in range(length):
                 eq = masks[inverse[:, i]]
                 np.bitwise_or(eq, mv, out=xv)
@@ -100,9 +106,9 @@ class Dictionary:
                 score += tmp != 0
                 np.bitwise_and(mh, high, out=tmp)
                 score -= tmp != 0
-                np.left_shift(ph, _ONE, out=ph)
-                np.bitwise_or(ph, _ONE, out=ph)
-                np.left_shift(mh, _ONE, out=mh)
+                np.left_shift(ph, one, out=ph)
+                np.bitwise_or(ph, one, out=ph)
+                np.left_shift(mh, one, out=mh)
                 np.bitwise_or(xv, ph, out=pv)
                 np.invert(pv, out=pv)
                 np.bitwise_or(pv, mh, out=pv)

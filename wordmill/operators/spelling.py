@@ -13,10 +13,10 @@ The nearest-entry search is exact and runs in two passes:
    candidates with ``levenshtein`` finds every entry at distance 1, so a word with a
    match here is finished.
 2. Everything else is compared with every entry. Words are hashed into a fixed number of
-   buckets, every bucket gets its own copy of the (fixed-size) dictionary through an
-   explode, and a cogroup hands each bucket to a vectorized bit-parallel kernel. The
-   explicit repartition keeps adaptive execution from merging the small but CPU-heavy
-   buckets into one task.
+   buckets, one per task, every bucket gets its own copy of the (fixed-size) dictionary
+   through an explode, and a cogroup hands each bucket to a vectorized bit-parallel
+   kernel. The explicit repartition keeps adaptive execution from merging the small but
+   CPU-heavy buckets into one task.
 """
 
 from __future__ import annotations
@@ -70,15 +70,35 @@ def nearest_entries(words: DataFrame, dictionary: DataFrame, buckets: int | None
 
     # Pass 2: the remaining words against the whole dictionary, bucket by bucket.
     rest = vocab.join(close.select("word"), "word", "left_anti")
-    bucket = F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int")
-    rest_b = rest.select(bucket.alias("bucket"), "word").repartition(n_buckets, "bucket")
-    entries_b = entries.select(F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("bucket"), "match").repartition(
-        n_buckets, "bucket"
+    rest_b = (
+        rest.select(F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int").alias("part"), "word")
+        .join(F.broadcast(partition_keys(spark, n_buckets)), "part")
+        .select("bucket", "word")
+        .repartition(n_buckets, "bucket")
+    )
+    entries_b = (
+        entries.select(F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("part"), "match")
+        .join(F.broadcast(partition_keys(spark, n_buckets)), "part")
+        .select("bucket", "match")
+        .repartition(n_buckets, "bucket")
+    )
+    far = rest_b.groupBy("bucket").cogroup(entries_b.groupBy("bucket")).applyInPandas(
+        edit_distance.nearest_in_group, NEAREST_SCHEMA
     )
-    far = rest_b.groupBy("bucket").cogroup(entries_b.groupBy("bucket")).applyInPandas(edit_distance.nearest_in_group, NEAREST_SCHEMA)
     return close.unionByName(far)
 
 
+def partition_keys(spark, n: int) -> DataFrame:
+    """``n`` rows (part, bucket): for every hash partition ``part`` of ``repartition(n, col)``,
+    an integer ``bucket`` that lands in it, found with the same Murmur3 hash the
+    partitioner applies. Grouping by these keys puts exactly one bucket in every task,
+    where arbitrary small keys would collide and leave some tasks idle."""
+    candidates = spark.range(0, 64 * n).select(F.col("id").cast("int").alias("bucket"))
+    return candidates.select("bucket", F.pmod(F.hash("bucket"), F.lit(n)).alias("part")).groupBy("part").agg(
+        F.min("bucket").alias("bucket")
+    )
+
+
 def classify_words(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``kind``: 'empty' for the empty word (a stem can be empty), 'number' for
     numbers, else 'known' for exact dictionary entries, else 'unknown'. ``dictionary``
