@@ -244,8 +244,9 @@ def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int
     # Words in more than half of the ads say nothing about topics; words in one ad are noise.
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0, maxDF=0.5).fit(bags)
     feats = cv.transform(bags)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0,
-              featuresCol="features").fit(feats)
+    # Expectation-maximization over the ad-word graph; on these bags the online
+    # variational optimizer collapsed every ad into one topic.
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features").fit(feats)
     return feats, cv, lda
 
 
