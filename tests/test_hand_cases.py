@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from helpers import line_table, word_table, write_tables
+from pyspark.sql import functions as F
 
 from wordmill.functions.stemming import stem_words
 from wordmill.functions.text import is_number
@@ -167,3 +168,19 @@ def test_number_tweet_lines_dense_and_split_independent(spark, scratch_dir):
         next_id += copies
     assert key_a == expected
     assert sorted((r.id, r.file, r.line_no) for r in got_b) == sorted((r.id, r.file, r.line_no) for r in got_a)
+
+
+def test_column_helpers_compose_to_tokens(spark):
+    from wordmill.functions.text import fold_case, scrub_text, strip_symbols, tokenize, tokens, trim_text
+
+    # Made-up text with punctuation, an apostrophe, a hyphen and a non-ASCII letter.
+    df = spark.createDataFrame([("  Wow!!ok  won't little-known café 3.5 İx ",)], "t string")
+    row = df.select(
+        tokenize(trim_text(fold_case(scrub_text("t")))).alias("a"),
+        tokens("t").alias("b"),
+        tokenize(trim_text(fold_case(scrub_text("t", keep_apostrophes=True)))).alias("c"),
+        strip_symbols(F.lit("Full-Time's")).alias("d"),
+    ).first()
+    assert row.a == row.b == ["wow", "ok", "won", "t", "little-known", "caf", "3", "5", "x"]
+    assert "won't" in row.c
+    assert row.d == "FullTimes"

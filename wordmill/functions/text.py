@@ -43,11 +43,40 @@ def first_tab_field(line: Column | str) -> Column:
     return field(line, "\t", 1)
 
 
+def scrub_text(text: Column | str, keep_apostrophes: bool = False) -> Column:
+    """Every character other than ASCII letters, digits and '-' (and ``'`` when
+    ``keep_apostrophes``) becomes a space."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(col, "[^A-Za-z0-9'-]" if keep_apostrophes else "[^A-Za-z0-9-]", " ")
+
+
+def fold_case(text: Column | str) -> Column:
+    """Lower-case."""
+    return F.lower(F.col(text) if isinstance(text, str) else text)
+
+
+def trim_text(text: Column | str) -> Column:
+    """Without outer spaces."""
+    return F.trim(F.col(text) if isinstance(text, str) else text)
+
+
+def tokenize(text: Column | str) -> Column:
+    """Split scrubbed text at spaces, without empty tokens."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract_all(col, F.lit("[^ ]+"), 0)
+
+
+def strip_symbols(word: Column | str) -> Column:
+    """Delete every character that is not a letter or a decimal digit."""
+    col = F.col(word) if isinstance(word, str) else word
+    return F.regexp_replace(col, r"[^\p{L}\p{Nd}]", "")
+
+
 def tokens(text: Column | str, pattern: str = TWEET_TOKEN) -> Column:
     """Lower-case tokens of ``text``: maximal runs of the characters ``pattern`` keeps.
 
-    Equivalent to replacing every other character by a space, lower-casing, and splitting
-    on spaces without empty tokens. Case folding happens after the characters are picked,
+    Equivalent to ``tokenize(trim_text(fold_case(scrub_text(text))))`` in one regular
+    expression pass. Case folding happens after the characters are picked,
     so letters such as U+0130 never turn into ASCII tokens. NULL text gives NULL.
     """
     col = F.col(text) if isinstance(text, str) else text

@@ -40,8 +40,14 @@ def mark_stop_words(toks: DataFrame, stop: DataFrame) -> DataFrame:
     return toks.join(entries, toks["word"] == entries["stop_word"], "left")
 
 
+def filter_unmatched(marked: DataFrame) -> DataFrame:
+    """Rows of ``mark_stop_words`` whose token equals no stop entry, as (id, word)."""
+    return marked.where(F.col("stop_word").isNull()).drop("stop_word")
+
+
 def remove_stop_words(toks: DataFrame, stop: DataFrame) -> DataFrame:
-    """Tokens equal to no stop entry (exact match), every occurrence kept."""
+    """Tokens equal to no stop entry (exact match), every occurrence kept: the outer join
+    and NULL filter of ``filter_unmatched(mark_stop_words(...))`` as one anti-join."""
     return toks.join(stop.where(F.col("word").isNotNull()).select("word").distinct(), "word", "left_anti")
 
 

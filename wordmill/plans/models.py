@@ -38,9 +38,10 @@ def distinct_tweets(lines: DataFrame, keys: DataFrame | None = None) -> DataFram
     With ``keys``, only those lines are kept, by a semi-join before the deduplication,
     so only the selected lines are shuffled.
     """
+    texts = lines.select("file", "line_no", field("line", "|", 10).alias("text"))
     if keys is not None:
-        lines = lines.join(keys.select("file", "line_no"), ["file", "line_no"], "left_semi")
-    return lines.groupBy("file", "line_no").agg(F.any_value(field("line", "|", 10)).alias("text"))
+        texts = texts.join(keys.select("file", "line_no"), ["file", "line_no"], "left_semi")
+    return texts.groupBy("file", "line_no").agg(F.any_value("text").alias("text"))
 
 
 def lexicon_features(docs: DataFrame, lex: DataFrame) -> DataFrame:
