@@ -237,7 +237,7 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
 # Topics of job ads
 
 
-def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 20, vocab_size: int = 1 << 14,
+def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 10, vocab_size: int = 1 << 14,
                    seed: int = 7):
     """Fit LDA over the keyword bags; returns (bags with features, fitted vectorizer, LDA model)."""
     bags = keyword_bags(table(spark, folder, "ad_lines"), table(spark, folder, "stop_words"), table(spark, folder, "dict_words"))
