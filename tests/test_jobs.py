@@ -46,3 +46,22 @@ def test_ad_validation_statuses(spark, scratch_dir):
     write_tables(scratch_dir, ads=line_table(spark, lines))
     report = feed_quality.run_ad_validation(spark, f"{scratch_dir}/ads.parquet", f"{scratch_dir}/q")
     assert {r.status: r.lines for r in report.collect()} == {"ok": 1, "blank": 1, "bad_id": 1, "no_text": 2, "cut": 1}
+
+
+def test_jobs_read_plain_text_files(spark, scratch_dir):
+    from test_hand_cases import ADS, BAD, DICTIONARY, GOOD, STOP, TWEETS
+
+    from wordmill.plans import keywords
+
+    def text(name, lines):
+        path = f"{scratch_dir}/{name}.txt"
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        return path
+
+    out = f"{scratch_dir}/sentiment"
+    sentiment.run_sentiment_job(spark, text("feed", TWEETS), text("good", GOOD), text("bad", BAD), out, fmt="text")
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["Negative\t2", "Positive\t3"]
+    out = f"{scratch_dir}/keywords"
+    keywords.run_keyword_job(spark, text("ads", ADS), text("stop", STOP), text("dict", DICTIONARY), out, fmt="text")
+    assert "k4\t{(table)}" in {r.value for r in spark.read.text(out).collect()}

@@ -21,7 +21,7 @@ from wordmill.functions.text import AD_TOKEN, tokens
 from wordmill.operators.spelling import classify_words, correct_words, nearest_entries
 from wordmill.plans.tables import table
 from wordmill.session import checkpoint_dir
-from wordmill.sources.lines import dictionary, parse_ad_lines, stop_words
+from wordmill.sources.lines import dictionary, parse_ad_lines, read_lines, stop_words
 from wordmill.sources.sinks import bag_lines, write_lines
 
 # ---------------------------------------------------------------------------------------
@@ -159,19 +159,22 @@ def keyword_bag_lines(spark: SparkSession, folder: str) -> DataFrame:
     return bag_lines(ad_content_bags(spark, folder))
 
 
-def run_content_bag_job(spark: SparkSession, exports: str, stop: str, output: str) -> DataFrame:
-    """Content bags file to file: read exports and stop list from the given locations and
-    write one bag line per id to ``output``, replacing earlier output."""
-    out = bags(content_tokens(spark.read.parquet(exports), spark.read.parquet(stop)))
+def run_content_bag_job(spark: SparkSession, exports: str, stop: str, output: str, fmt: str = "parquet") -> DataFrame:
+    """Content bags file to file: read exports and stop list from the given locations
+    (line tables, or text files with ``fmt='text'``) and write one bag line per id to
+    ``output``, replacing earlier output."""
+    out = bags(content_tokens(read_lines(spark, exports, fmt), read_lines(spark, stop, fmt)))
     write_lines(bag_lines(out), output)
     return out
 
 
 def run_keyword_job(spark: SparkSession, exports: str, stop: str, dict_path: str, output: str,
-                    every_ad: bool = False) -> DataFrame:
-    """The keyword job file to file: tokenize, remove stop words, stem, correct, and write
-    one 'id<TAB>{(w1),...}' line per ad id to ``output``, replacing earlier output."""
-    out = keyword_bags(spark.read.parquet(exports), spark.read.parquet(stop), spark.read.parquet(dict_path), every_ad)
+                    every_ad: bool = False, fmt: str = "parquet") -> DataFrame:
+    """The keyword job file to file: read exports, stop list and dictionary (line tables,
+    or text files with ``fmt='text'``), tokenize, remove stop words, stem, correct, and
+    write one 'id<TAB>{(w1),...}' line per ad id to ``output``, replacing earlier output."""
+    out = keyword_bags(read_lines(spark, exports, fmt), read_lines(spark, stop, fmt), read_lines(spark, dict_path, fmt),
+                       every_ad)
     write_lines(bag_lines(out), output)
     return out
 

@@ -19,7 +19,7 @@ from wordmill.functions.text import field, hashtags, parse_feed_time, sentiment_
 from wordmill.operators.lexicon import lexicon_net, match_lexicon, score_documents
 from wordmill.operators.numbering import dense_number
 from wordmill.plans.tables import table
-from wordmill.sources.lines import lexicon, parse_tweet_lines, word_lists
+from wordmill.sources.lines import lexicon, parse_tweet_lines, read_lines, word_lists
 from wordmill.sources.sinks import tsv_lines, write_lines
 
 
@@ -171,11 +171,12 @@ def sentiment_tsv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tsv_lines(tweet_sentiment_counts(spark, folder), ["sentiment", "n"])
 
 
-def run_sentiment_job(spark: SparkSession, feed: str, good: str, bad: str, output: str) -> DataFrame:
-    """The sentiment job, file to file: read the feed line table and both lists from the
-    given locations, count positive and negative tweets, and write 'label<TAB>count'
-    lines to ``output``, replacing earlier output. Returns the counts."""
-    counts = sentiment_counts(spark.read.parquet(feed), spark.read.parquet(good), spark.read.parquet(bad))
+def run_sentiment_job(spark: SparkSession, feed: str, good: str, bad: str, output: str, fmt: str = "parquet") -> DataFrame:
+    """The sentiment job, file to file: read the feed and both lists from the given
+    locations (line tables, or plain text files with ``fmt='text'``), count positive and
+    negative tweets, and write 'label<TAB>count' lines to ``output``, replacing earlier
+    output. Returns the counts."""
+    counts = sentiment_counts(read_lines(spark, feed, fmt), read_lines(spark, good, fmt), read_lines(spark, bad, fmt))
     write_lines(tsv_lines(counts, ["sentiment", "n"]), output)
     return counts
 

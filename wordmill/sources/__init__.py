@@ -6,6 +6,7 @@ from wordmill.sources.lines import (
     lexicon,
     parse_ad_lines,
     parse_tweet_lines,
+    read_lines,
     read_lines_table,
     read_text_lines,
     stop_words,
@@ -21,6 +22,7 @@ __all__ = [
     "lexicon",
     "parse_ad_lines",
     "parse_tweet_lines",
+    "read_lines",
     "read_lines_table",
     "read_text_lines",
     "stop_words",

@@ -24,15 +24,24 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files (a file or a folder) as a line table of ``file`` and ``line``.
-
-    Text files carry no line numbers; jobs that only need one row per line use this.
-    """
+    """Plain text files (a file or a folder) as a line table: ``file``, ``line_no`` and
+    ``line``. Text files carry no line numbers, so ``line_no`` is NULL; every job that
+    reads raw text needs only the line."""
     return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
     )
 
 
+def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Lines from a stored line table (``fmt='parquet'``) or from plain text files
+    (``fmt='text'``, one record per line), with columns file, line_no and line."""
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "text":
+        return read_text_lines(spark, path)
+    raise ValueError(f"unknown line format {fmt!r}: use 'parquet' or 'text'")
+
+
 def parse_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """Split feed lines at '|' into ``f1`` … ``f9`` and ``text``; one row per input row."""
     fields = [field("line", "|", i + 1).alias(name) for i, name in enumerate(TWEET_FIELDS)]
