@@ -7,9 +7,9 @@ insertions, deletions and substitutions of one character (code point), each cost
 For entries of at most 64 characters it uses the bit-vector algorithm of G. Myers, "A
 fast bit-vector algorithm for approximate string matching based on dynamic
 programming" (JACM 46(3), 1999), in the global-distance form given by H. Hyyrö (2001):
-one bit-vector column (32 or 64 bits) of the dynamic-programming matrix per word character, vectorized over
-all entries and a block of words at once. Longer entries use the plain two-row dynamic
-program.
+one bit-vector column (32 or 64 bits) of the dynamic-programming matrix per word
+character, vectorized over all entries. Words are walked in sorted order so columns of a
+shared prefix are computed once. Longer entries use the plain two-row dynamic program.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-_WORD_BLOCK = 4
 _ONE = np.uint64(1)
 
 
@@ -76,73 +75,53 @@ class Dictionary:
             self._peq[code] = mask
         return mask
 
-    def _distances_same_length(self, words: list[str]) -> np.ndarray:
-        """Distances (words × fitting entries) for words that all have one length."""
-        n_words, n_entries = len(words), len(self.fit_idx)
-        length = len(words[0])
-        score = np.broadcast_to(self.m, (n_words, n_entries)).copy()
-        if length and n_entries:
-            chars = np.array([[ord(ch) for ch in w] for w in words], dtype=np.int64)
-            uniq, inverse = np.unique(chars, return_inverse=True)
-            inverse = inverse.reshape(chars.shape)
-            masks = np.stack([self._match_mask(int(c)) for c in uniq])
-            shape = (n_words, n_entries)
-            pv = np.broadcast_to(self.ones, shape).copy()
-            mv = np.zeros(shape, dtype=self.dtype)
-            xv, xh, ph, mh, tmp = (np.empty(shape, dtype=self.dtype) for _ in range(5))
-            high, one = self.high, self.one
-            for i in range(length):
-                eq = masks[inverse[:, i]]
-                np.bitwise_or(eq, mv, out=xv)
-                np.bitwise_and(eq, pv, out=xh)
-                np.add(xh, pv, out=xh)
-                np.bitwise_xor(xh, pv, out=xh)
-                np.bitwise_or(xh, eq, out=xh)
-                np.bitwise_or(xh, pv, out=ph)
-                np.invert(ph, out=ph)
-                np.bitwise_or(ph, mv, out=ph)
-                np.bitwise_and(pv, xh, out=mh)
-                np.bitwise_and(ph, high, out=tmp)
-                score += tmp != 0
-                np.bitwise_and(mh, high, out=tmp)
-                score -= tmp != 0
-                np.left_shift(ph, one, out=ph)
-                np.bitwise_or(ph, one, out=ph)
-                np.left_shift(mh, one, out=mh)
-                np.bitwise_or(xv, ph, out=pv)
-                np.invert(pv, out=pv)
-                np.bitwise_or(pv, mh, out=pv)
-                np.bitwise_and(ph, xv, out=mv)
-        score[:, self.empty] = length
-        return score
+    def _step(self, state, code: int):
+        """Advance one DP column: the state after one more word character."""
+        pv, mv, score = state
+        eq = self._match_mask(code)
+        xv = eq | mv
+        xh = (((eq & pv) + pv) ^ pv) | eq
+        ph = mv | ~(xh | pv)
+        mh = pv & xh
+        score = score + ((ph & self.high) != 0) - ((mh & self.high) != 0)
+        ph = (ph << self.one) | self.one
+        mh = mh << self.one
+        return mh | ~(xv | ph), ph & xv, score
 
     def nearest(self, words: list[str]) -> list[tuple[str, str | None, int | None]]:
         """For each word: (word, closest entry, distance); the lowest entry wins ties.
 
-        With an empty dictionary the entry is '' and the distance None.
+        Words are visited in sorted order and the DP columns of a shared prefix are kept
+        on a stack, so a prefix common to many words is computed once (a depth-first
+        walk of the words' trie). With an empty dictionary the entry is '' and the
+        distance None.
         """
         if not self.entries:
             return [(w, "", None) for w in words]
         out = []
-        by_length: dict[int, list[str]] = {}
-        for w in words:
-            by_length.setdefault(len(w), []).append(w)
-        for block_words in by_length.values():
-            for start in range(0, len(block_words), _WORD_BLOCK):
-                block = block_words[start : start + _WORD_BLOCK]
-                best_d = np.full(len(block), np.iinfo(np.int32).max, dtype=np.int64)
-                best_i = np.full(len(block), -1, dtype=np.int64)
-                if len(self.fit_idx):
-                    dist = self._distances_same_length(block)
-                    arg = dist.argmin(axis=1)
-                    best_d = dist[np.arange(len(block)), arg].astype(np.int64)
-                    best_i = self.fit_idx[arg]
-                for k, w in enumerate(block):
-                    for i in self.long_idx:
-                        d = _plain_distance(w, self.entries[i])
-                        if d < best_d[k] or (d == best_d[k] and i < best_i[k]):
-                            best_d[k], best_i[k] = d, i
-                    out.append((w, self.entries[int(best_i[k])], int(best_d[k])))
+        stack = [(self.ones.copy(), np.zeros_like(self.ones), self.m.astype(np.int32))]
+        prev = ""
+        for w in sorted(set(words)):
+            common = 0
+            limit = min(len(w), len(prev), len(stack) - 1)
+            while common < limit and w[common] == prev[common]:
+                common += 1
+            del stack[common + 1:]
+            for ch in w[common:]:
+                stack.append(self._step(stack[-1], ord(ch)))
+            prev = w
+            best_d, best_i = np.iinfo(np.int64).max, len(self.entries)
+            if len(self.fit_idx):
+                score = stack[len(w)][2]
+                if self.empty.any():
+                    score = np.where(self.empty, len(w), score)
+                arg = int(score.argmin())
+                best_d, best_i = int(score[arg]), int(self.fit_idx[arg])
+            for i in self.long_idx:
+                d = _plain_distance(w, self.entries[i])
+                if d < best_d or (d == best_d and i < best_i):
+                    best_d, best_i = d, int(i)
+            out.append((w, self.entries[best_i], best_d))
         return out
 
 
