@@ -200,26 +200,30 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
     p_k(w) = Σ_u c(w,u)·p_(k-1)(u) / Σ_u c(w,u). The sums are rewritten over tweets,
     Σ_u c(w,u)·p(u) = Σ_(t∋w) (S_t − p(w)) with S_t the sum of p over t's distinct words,
     and Σ_u c(w,u) = Σ_(t∋w) (|t| − 1), so each round is two aggregations over the
-    (tweet, word) incidence and no word pairs are ever formed. The incidence and each
-    round's result are checkpointed to keep the lineage short.
+    (tweet, word) incidence and no word pairs are ever formed.
+
+    The incidence is stored twice, hash-partitioned by word and by tweet, so a round
+    shuffles only the per-word values and the per-tweet sums, never the incidence;
+    each round's values are checkpointed to keep the lineage short.
     """
     checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tw = table(spark, folder, "tweet_lines").select(
         F.monotonically_increasing_id().alias("t"), F.array_distinct(tokens(field("line", "|", 10))).alias("ws")
     ).where(F.size("ws") >= 2)
-    incidence = tw.select("t", F.explode("ws").alias("word")).checkpoint(eager=True)
+    incidence = tw.select("t", F.explode("ws").alias("word"), (F.size("ws") - 1).alias("deg"))
+    by_word = incidence.repartition(parts, "word").checkpoint(eager=True)
+    by_tweet = by_word.select("t", "word").repartition(parts, "t").checkpoint(eager=True)
     lists = lexicon(table(spark, folder, "good_words"), table(spark, folder, "bad_words"))
     seeds = lexicon_net(lists).where(F.col("net") != 0).select("word", F.signum("net").alias("p0"))
-    degree = incidence.join(tw.select("t", (F.size("ws") - 1).alias("deg")), "t").groupBy("word").agg(
-        F.sum("deg").alias("denom"), F.count(F.lit(1)).alias("n_t")
-    )
+    degree = by_word.groupBy("word").agg(F.sum("deg").alias("denom"), F.count(F.lit(1)).alias("n_t"))
     words = degree.join(seeds, "word", "left").select(
         "word", "denom", "n_t", F.col("p0").isNotNull().alias("seed"), F.coalesce("p0", F.lit(0.0)).cast("double").alias("p0")
     ).checkpoint(eager=True)
     p = words.select("word", F.col("p0").alias("p"))
     for _ in range(iterations):
-        s_t = incidence.join(p.where(F.col("p") != 0), "word").groupBy("t").agg(F.sum("p").alias("s"))
-        num = incidence.join(s_t, "t").groupBy("word").agg(F.sum("s").alias("sum_s"))
+        s_t = by_word.select("t", "word").join(p.where(F.col("p") != 0), "word").groupBy("t").agg(F.sum("p").alias("s"))
+        num = by_tweet.join(s_t, "t").groupBy("word").agg(F.sum("s").alias("sum_s"))
         p = (
             words.join(num, "word", "left").join(p.withColumnRenamed("p", "prev"), "word")
             .select(
