@@ -241,14 +241,15 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
 # Topics of job ads
 
 
-def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 10, vocab_size: int = 1 << 14,
+def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 10, vocab_size: int = 1 << 12,
                    seed: int = 7):
     """Fit LDA over the keyword bags; returns (bags with features, fitted vectorizer, LDA model)."""
     bags = keyword_bags(table(spark, folder, "ad_lines"), table(spark, folder, "stop_words"), table(spark, folder, "dict_words"))
-    bags = bags.where(F.col("id").isNotNull())
-    # Words in more than half of the ads say nothing about topics; words in one ad are noise.
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0, maxDF=0.5).fit(bags)
-    feats = cv.transform(bags)
+    # The bags feed the vectorizer, the model and the topic mixes: compute them once.
+    bags = bags.where(F.col("id").isNotNull()).persist()
+    # Words in more than half of the ads say nothing about topics; words in a few ads are noise.
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=5.0, maxDF=0.5).fit(bags)
+    feats = cv.transform(bags).persist()
     # Expectation-maximization over the ad-word graph; on these bags the online
     # variational optimizer collapsed every ad into one topic.
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features").fit(feats)
