@@ -29,3 +29,20 @@ def test_feed_scan_reads_only_the_line(spark):
 def test_stop_words_are_broadcast(spark):
     plan = _plan(keywords.ad_content_bags(spark, os.path.join(data_root(), "sf0.01")))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_hot_user_is_pre_aggregated(spark):
+    from helpers import line_table, word_table
+
+    from wordmill.plans.sentiment import label_counts_by, tweets
+    from wordmill.sources.lines import lexicon
+
+    # Made-up feed: one account writes a third of all lines, always the same text.
+    lines = [f"t|hot|u|n||||||good deal {i % 3}" if i % 3 == 0 else f"t|u{i}|u|n||||||bad {i}" for i in range(3000)]
+    out = label_counts_by(tweets(line_table(spark, lines).repartition(6)), lexicon(word_table(spark, ["good"]),
+                          word_table(spark, ["bad"])), "user_id")
+    plan = _plan(out)
+    assert "partial_count" in plan
+    hot = out.where("user_id = 'hot'").first()
+    assert (hot.tweets, hot.positive, hot.negative, hot.neutral) == (1000, 1000, 0, 0)
+    assert out.count() == 2001
