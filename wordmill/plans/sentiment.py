@@ -30,16 +30,17 @@ from wordmill.sources.sinks import tsv_lines, write_lines
 def tweets(lines: DataFrame) -> DataFrame:
     """One row per feed line with a unique ``tweet_id``, ``user_id``, ``created_at`` and ``text``.
 
-    The id is assigned before any tokenizing, so every line (each copy of a repeated line
-    too) stays a separate tweet.
+    Lines are read as the ten positional fields of the feed schema (the planner keeps
+    only the fields a query uses). The id is assigned before any tokenizing, so every
+    line (each copy of a repeated line too) stays a separate tweet.
     """
-    return lines.select(
+    return parse_tweet_lines(lines).select(
         "file",
         "line_no",
         F.monotonically_increasing_id().alias("tweet_id"),
-        field("line", "|", 2).alias("user_id"),
-        parse_feed_time(field("line", "|", 1)).alias("created_at"),
-        field("line", "|", 10).alias("text"),
+        F.col("f2").alias("user_id"),
+        parse_feed_time("f1").alias("created_at"),
+        "text",
     )
 
 
