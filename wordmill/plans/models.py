@@ -204,7 +204,7 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
 
     The incidence is stored twice, hash-partitioned by word and by tweet, so a round
     shuffles only the per-word values and the per-tweet sums, never the incidence;
-    each round's values are checkpointed to keep the lineage short.
+    every third round's values are checkpointed to keep the lineage short.
     """
     checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -221,7 +221,8 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
         "word", "denom", "n_t", F.col("p0").isNotNull().alias("seed"), F.coalesce("p0", F.lit(0.0)).cast("double").alias("p0")
     ).checkpoint(eager=True)
     p = words.select("word", F.col("p0").alias("p"))
-    for _ in range(iterations):
+    held = None
+    for k in range(iterations):
         s_t = by_word.select("t", "word").join(p.where(F.col("p") != 0), "word").groupBy("t").agg(F.sum("p").alias("s"))
         num = by_tweet.join(s_t, "t").groupBy("word").agg(F.sum("s").alias("sum_s"))
         p = (
@@ -232,8 +233,17 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
                 .otherwise((F.coalesce("sum_s", F.lit(0.0)) - F.col("n_t") * F.col("prev")) / F.col("denom"))
                 .alias("p"),
             )
-            .checkpoint(eager=True)
         )
+        # Every third round is written to the shared checkpoint folder, which cuts the
+        # lineage; the rounds between are cached and released once the next exists.
+        if (k + 1) % 3 == 0 or k + 1 == iterations:
+            p = p.checkpoint(eager=True)
+        else:
+            p = p.persist()
+            p.count()
+        if held is not None:
+            held.unpersist()
+        held = p if p.is_cached else None
     return words.join(p, "word").select("word", "seed", F.col("p").alias("polarity"))
 
 
