@@ -72,14 +72,14 @@ def nearest_entries(words: DataFrame, dictionary: DataFrame, buckets: int | None
     rest = vocab.join(close.select("word"), "word", "left_anti")
     rest_b = (
         rest.select(F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int").alias("part"), "word")
-        .join(F.broadcast(partition_keys(spark, n_buckets)), "part")
-        .select("bucket", "word")
+        .join(F.broadcast(partition_keys(spark, n_buckets)), "part", "left")
+        .select(F.coalesce("bucket", "part").alias("bucket"), "word")
         .repartition(n_buckets, "bucket")
     )
     entries_b = (
         entries.select(F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("part"), "match")
-        .join(F.broadcast(partition_keys(spark, n_buckets)), "part")
-        .select("bucket", "match")
+        .join(F.broadcast(partition_keys(spark, n_buckets)), "part", "left")
+        .select(F.coalesce("bucket", "part").alias("bucket"), "match")
         .repartition(n_buckets, "bucket")
     )
     far = rest_b.groupBy("bucket").cogroup(entries_b.groupBy("bucket")).applyInPandas(
@@ -92,7 +92,9 @@ def partition_keys(spark, n: int) -> DataFrame:
     """``n`` rows (part, bucket): for every hash partition ``part`` of ``repartition(n, col)``,
     an integer ``bucket`` that lands in it, found with the same Murmur3 hash the
     partitioner applies. Grouping by these keys puts exactly one bucket in every task,
-    where arbitrary small keys would collide and leave some tasks idle."""
+    where arbitrary small keys would collide and leave some tasks idle. Callers join it
+    with a left join and fall back to ``part`` itself, so results never depend on the
+    hash; only the balance does."""
     candidates = spark.range(0, 64 * n).select(F.col("id").cast("int").alias("bucket"))
     return candidates.select("bucket", F.pmod(F.hash("bucket"), F.lit(n)).alias("part")).groupBy("part").agg(
         F.min("bucket").alias("bucket")
