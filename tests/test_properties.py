@@ -108,3 +108,28 @@ def test_polarity_propagation_equals_pairwise_definition(spark, scratch_dir):
     for w in linked:
         assert got[w][0] == (w in seeds)
         assert abs(got[w][1] - p[w]) < 1e-9, w
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    from wordmill.plans.ad_analytics import near_duplicate_sets
+
+    rnd = random.Random(11)
+    vocab = [f"w{i}" for i in range(40)]
+    # Made-up word sets: random sets plus near copies of some of them.
+    sets = {f"id{i:02d}": set(rnd.sample(vocab, rnd.randint(1, 12))) for i in range(40)}
+    for i in range(0, 40, 4):
+        base = set(sets[f"id{i:02d}"])
+        if len(base) > 2:
+            base.discard(sorted(base)[0])
+        sets[f"ID{i:02d}"] = base | {"extra"}
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "id string, words array<string>")
+    got = {(r.id_a, r.id_b): (r.shared, round(r.jaccard, 9)) for r in near_duplicate_sets(df, 0.8).collect()}
+    want = {}
+    for a in sets:
+        for b in sets:
+            if a < b:
+                inter = len(sets[a] & sets[b])
+                j = inter / len(sets[a] | sets[b])
+                if j >= 0.8:
+                    want[(a, b)] = (inter, round(j, 9))
+    assert got == want and want
