@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import data_root
 from pyspark.sql import functions as F
+from table_checks import data_root
 
 from wordmill.plans import approximate, keywords, sentiment
 
@@ -25,8 +25,7 @@ def test_top_words_bounds(spark):
     freq = {r.word: r.occurrences for r in sentiment.tweet_word_frequencies(spark, _folder()).collect()}
     total = sum(freq.values())
     c100 = sorted(freq.values(), reverse=True)[99]
-    # A small sample budget forces real sampling on this scale.
-    got = approximate.approx_top_tweet_words(spark, _folder(), sample_tokens=120_000).collect()
+    got = approximate.approx_top_tweet_words(spark, _folder(), tracked=4000).collect()
     assert len(got) == 100
     out = {r.word: r.occurrences for r in got}
     for w, est in out.items():

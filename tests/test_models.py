@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
 from pyspark.sql import functions as F
+from table_checks import data_root
 
 from wordmill.plans import keywords, models
 from wordmill.plans.tables import table

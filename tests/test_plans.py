@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
 
+from table_checks import data_root
 from wordmill.plans import keywords, sentiment
 
 

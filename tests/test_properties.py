@@ -43,7 +43,7 @@ def test_nearest_entries_equals_brute_force(spark):
     got = nearest_entries(
         spark.createDataFrame([(w,) for w in words], "word string"),
         spark.createDataFrame([(e,) for e in entries], "word string"),
-        buckets=5,
+        words_per_task=60,
     ).collect()
     assert len(got) == len(set(words))
     for r in got:
@@ -52,7 +52,7 @@ def test_nearest_entries_equals_brute_force(spark):
 
 def test_nearest_with_empty_dictionary(spark):
     got = nearest_entries(
-        spark.createDataFrame([("abc",), ("x",)], "word string"), spark.createDataFrame([], "word string"), buckets=2
+        spark.createDataFrame([("abc",), ("x",)], "word string"), spark.createDataFrame([], "word string"), words_per_task=1
     ).collect()
     assert {(r.word, r.match, r.distance) for r in got} == {("abc", "", None), ("x", "", None)}
 

@@ -17,7 +17,7 @@ AD_TOKEN = "[A-Za-z0-9'-]+"
 
 # Words that spelling correction leaves alone as numbers: decimal digits with an optional
 # exponent, or a hexadecimal float, each with an optional sign and float/double suffix.
-NUMBER_PATTERN = r"^-?([0-9]+(e-?[0-9]+)?|0x[0-9a-f]+p-?[0-9]+)[fd]?$"
+NUMBER_PATTERN = r"^-?([0-9]+(e-?[0-9]+)?|0x[0-9a-f]+p-?[0-9]+)[fd]?\z"
 
 # Feed times look like "Wed Mar 04 13:05:22 -0500 2026": English day and month
 # abbreviations, local time and a numeric UTC offset.
@@ -110,6 +110,11 @@ def parse_feed_time(value: Column | str) -> Column:
     return F.when(ok, ts)
 
 
+def utc_hour(time: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(time) / 3600) * 3600)
+
+
 def hashtags(text: Column | str) -> Column:
     """Distinct lower-cased hashtags of a text, as an array (empty when none)."""
     col = F.col(text) if isinstance(text, str) else text

@@ -14,6 +14,8 @@ shared prefix are computed once. Longer entries use the plain two-row dynamic pr
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -125,10 +127,13 @@ class Dictionary:
         return out
 
 
-def nearest_in_group(words: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    """Cogroup function: nearest entry (column ``match`` of ``entries``) of every ``word``."""
-    if words.empty:
-        return pd.DataFrame({"word": pd.Series([], dtype=object), "match": pd.Series([], dtype=object),
-                             "distance": pd.Series([], dtype="Int32")})
-    rows = Dictionary(entries["match"].tolist()).nearest(words["word"].tolist())
-    return pd.DataFrame(rows, columns=["word", "match", "distance"]).astype({"distance": "Int32"})
+def nearest_to(entries: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function: the nearest of ``entries`` for every ``word``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dictionary = Dictionary(entries)
+        for batch in batches:
+            rows = dictionary.nearest(batch["word"].tolist())
+            yield pd.DataFrame(rows, columns=["word", "match", "distance"]).astype({"distance": "Int32"})
+
+    return run

@@ -12,11 +12,10 @@ The nearest-entry search is exact and runs in two passes:
    Joining words and entries on {itself} ∪ {one-character deletions} and checking the
    candidates with ``levenshtein`` finds every entry at distance 1, so a word with a
    match here is finished.
-2. Everything else is compared with every entry. Words are hashed into a fixed number of
-   buckets, one per task, every bucket gets its own copy of the (fixed-size) dictionary
-   through an explode, and a cogroup hands each bucket to a vectorized bit-parallel
-   kernel. The explicit repartition keeps adaptive execution from merging the small but
-   CPU-heavy buckets into one task.
+2. Everything else is compared with every entry by a vectorized bit-parallel kernel.
+   Tasks take a bounded number of neighbouring words, so that shared prefixes are computed
+   once, and the dictionary travels to them in blocks of bounded size (one, for a usual
+   dictionary).
 """
 
 from __future__ import annotations
@@ -27,11 +26,14 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import is_number
 from wordmill.operators import edit_distance
+from wordmill.operators.shared_tables import SharedTables
 
 # The kernel runs in Python workers, which need not have this package installed: ship
 # its module with the function instead of importing it there by name.
 cloudpickle.register_pickle_by_value(edit_distance)
 
+WORDS_PER_TASK = 2_000
+ENTRIES_PER_BLOCK = 200_000
 NEAREST_SCHEMA = "word string, match string, distance int"
 
 
@@ -48,12 +50,11 @@ def _one_edit_keys(word: Column) -> Column:
     return F.array_distinct(F.array_union(F.array(word), deletions(word)))
 
 
-def nearest_entries(words: DataFrame, dictionary: DataFrame, buckets: int | None = None) -> DataFrame:
+def nearest_entries(words: DataFrame, dictionary: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
     """For every distinct ``word`` of ``words``: the closest ``match`` in ``dictionary``
     (column ``word``) and its ``distance``. An empty dictionary gives '' and NULL."""
-    spark = words.sparkSession
-    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    vocab = words.select("word").where(F.col("word").isNotNull()).distinct()
+    tables = SharedTables(words.sparkSession)
+    vocab = tables.store("vocabulary", words.select("word").where(F.col("word").isNotNull()).distinct())
     entries = dictionary.select(F.col("word").alias("match")).where(F.col("match").isNotNull()).distinct()
 
     # Pass 1: every entry at distance <= 1, through shared one-deletion keys.
@@ -67,38 +68,21 @@ def nearest_entries(words: DataFrame, dictionary: DataFrame, buckets: int | None
         .agg(F.min(F.struct("distance", "match")).alias("best"))
         .select("word", F.col("best.match").alias("match"), F.col("best.distance").alias("distance"))
     )
-
-    # Pass 2: the remaining words against the whole dictionary, bucket by bucket.
-    rest = vocab.join(close.select("word"), "word", "left_anti")
-    rest_b = (
-        rest.select(F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int").alias("part"), "word")
-        .join(F.broadcast(partition_keys(spark, n_buckets)), "part", "left")
-        .select(F.coalesce("bucket", "part").alias("bucket"), "word")
-        .repartition(n_buckets, "bucket")
-    )
-    entries_b = (
-        entries.select(F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("part"), "match")
-        .join(F.broadcast(partition_keys(spark, n_buckets)), "part", "left")
-        .select(F.coalesce("bucket", "part").alias("bucket"), "match")
-        .repartition(n_buckets, "bucket")
-    )
-    far = rest_b.groupBy("bucket").cogroup(entries_b.groupBy("bucket")).applyInPandas(
-        edit_distance.nearest_in_group, NEAREST_SCHEMA
-    )
-    return close.unionByName(far)
-
-
-def partition_keys(spark, n: int) -> DataFrame:
-    """``n`` rows (part, bucket): for every hash partition ``part`` of ``repartition(n, col)``,
-    an integer ``bucket`` that lands in it, found with the same Murmur3 hash the
-    partitioner applies. Grouping by these keys puts exactly one bucket in every task,
-    where arbitrary small keys would collide and leave some tasks idle. Callers join it
-    with a left join and fall back to ``part`` itself, so results never depend on the
-    hash; only the balance does."""
-    candidates = spark.range(0, 64 * n).select(F.col("id").cast("int").alias("bucket"))
-    return candidates.select("bucket", F.pmod(F.hash("bucket"), F.lit(n)).alias("part")).groupBy("part").agg(
-        F.min("bucket").alias("bucket")
-    )
+    close = tables.store("close", close)
+
+    # Pass 2: the remaining words against one block of the dictionary after the other.
+    rest = tables.store("rest", vocab.join(close.select("word"), "word", "left_anti"))
+    tasks = 1 + rest.count() // words_per_task
+    rest = rest.repartitionByRange(tasks, "word")
+    blocks = 1 + entries.count() // ENTRIES_PER_BLOCK
+    found = None
+    for block in range(blocks):
+        own = [r.match for r in entries.where(F.pmod(F.xxhash64("match"), F.lit(blocks)) == block).collect()]
+        part = rest.mapInPandas(edit_distance.nearest_to(own), NEAREST_SCHEMA)
+        found = part if found is None else found.unionByName(part)
+    if blocks > 1:
+        found = found.where("distance is not null").groupBy("word").agg(F.min(F.struct("distance", "match")).alias("best")).select("word", "best.match", "best.distance")
+    return close.unionByName(found)
 
 
 def classify_words(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -118,6 +102,7 @@ def correct_words(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
     ('empty', 'number', 'known' or 'nearest') and ``distance`` (0 unless nearest).
     The empty word stays empty."""
     kinds = classify_words(vocab.select("word").distinct(), dictionary)
+    kinds = SharedTables(vocab.sparkSession).store("kinds", kinds)
     unknown = kinds.where(F.col("kind") == "unknown").select("word")
     nearest = nearest_entries(unknown, dictionary)
     kept = kinds.where(F.col("kind") != "unknown").select(

@@ -14,10 +14,9 @@ from wordmill.sources.lines import lexicon
 # HyperLogLog++ relative standard deviation: 0.5 % keeps the estimate within 2 % of the
 # exact count with a wide margin (four standard deviations).
 DISTINCT_RSD = 0.005
-# Token occurrences to keep for frequency estimates. The standard error of a scaled
-# count c is about sqrt(c·T/SAMPLE_TOKENS); 10 million keeps it under 0.0002·T for any
-# word holding up to 40 % of all T tokens, well inside a 0.001·T budget.
-SAMPLE_TOKENS = 10_000_000
+# Counters of the frequent-items sketch. Its error is at most 3.5 occurrences in every
+# TRACKED_WORDS tokens, well inside 0.001 of all tokens, at any size of the feed.
+TRACKED_WORDS = 20_000
 
 
 def approx_distinct_tweet_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,21 +25,15 @@ def approx_distinct_tweet_words(spark: SparkSession, folder: str) -> DataFrame:
     return toks.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("words"))
 
 
-def approx_top_tweet_words(spark: SparkSession, folder: str, k: int = 100, sample_tokens: int = SAMPLE_TOKENS,
-                           seed: int = 17) -> DataFrame:
+def approx_top_tweet_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = TRACKED_WORDS) -> DataFrame:
     """Estimated ``k`` most frequent tweet words and their counts.
 
-    Every token occurrence is kept with probability p = min(1, sample_tokens / T) and
-    the kept ones are counted and scaled by 1/p, so the aggregation and shuffle handle
-    about ``sample_tokens`` rows however large the feed is. T, the total token count, is
-    one scalar from a scan without a shuffle.
+    One scan fills a frequent-items sketch per task, and only the sketches are merged, so
+    no word is ever shuffled.
     """
     toks = tweets(table(spark, folder, "tweet_lines")).select(F.explode(tokens("text")).alias("word"))
-    total = toks.agg(F.count(F.lit(1))).first()[0]
-    p = min(1.0, sample_tokens / total) if total else 1.0
-    kept = toks if p >= 1.0 else toks.where(F.rand(seed) < F.lit(p))
-    counts = kept.groupBy("word").agg((F.count(F.lit(1)) / F.lit(p)).alias("occurrences"))
-    return counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
+    top = toks.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("occurrences"))
 
 
 def approx_distinct_users_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:

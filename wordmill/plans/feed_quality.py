@@ -10,7 +10,7 @@ from wordmill.functions.text import field, parse_feed_time
 from wordmill.plans.tables import table
 
 # An ad id is a UUID: hex digits grouped 8-4-4-4-12 by hyphens, either case.
-UUID_PATTERN = "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\\z"
 # The UTC arrival hour written in a feed file name: feed/YYYY-MM-DD/HH/...
 FEED_FILE_HOUR = r"^feed/(\d{4}-\d{2}-\d{2})/(\d{2})/"
 
@@ -27,7 +27,7 @@ def tweet_line_status(line: Column) -> Column:
         .when(pipes < 9, "short")
         .when(pipes > 9, "long")
         .when(parse_feed_time(F.split_part(line, F.lit("|"), F.lit(1))).isNull(), "bad_time")
-        .when(~F.split_part(line, F.lit("|"), F.lit(2)).rlike("^[0-9]+$"), "no_user")
+        .when(~F.split_part(line, F.lit("|"), F.lit(2)).rlike(r"^[0-9]+\z"), "no_user")
         .when(F.split_part(line, F.lit("|"), F.lit(10)) == "", "no_text")
         .otherwise("ok")
     )
@@ -91,8 +91,8 @@ def redelivered_tweet_files(spark: SparkSession, folder: str) -> DataFrame:
 def file_hour(file: Column) -> Column:
     """Start of the UTC hour in a feed file name."""
     return F.try_to_timestamp(
-        F.concat(F.regexp_extract(file, FEED_FILE_HOUR, 1), F.lit(" "), F.regexp_extract(file, FEED_FILE_HOUR, 2)),
-        F.lit("yyyy-MM-dd HH"),
+        F.concat(F.regexp_extract(file, FEED_FILE_HOUR, 1), F.lit(" "), F.regexp_extract(file, FEED_FILE_HOUR, 2), F.lit(" +0000")),
+        F.lit("yyyy-MM-dd HH Z"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.stemming import stem_words
 from wordmill.functions.text import AD_TOKEN, tokens
+from wordmill.operators.shared_tables import SharedTables
 from wordmill.operators.spelling import classify_words, correct_words, nearest_entries
 from wordmill.plans.tables import table
 from wordmill.session import checkpoint_dir
@@ -97,10 +98,9 @@ def keyword_map(vocab: DataFrame, dictionary_df: DataFrame) -> DataFrame:
 
 def keyword_bags(lines: DataFrame, stop_lines: DataFrame, dict_lines: DataFrame, every_ad: bool = False) -> DataFrame:
     """The keyword job on DataFrames: per ad id, its stemmed and corrected content words."""
-    toks = content_tokens(lines, stop_lines)
-    mapping = keyword_map(toks.select("word"), dictionary(dict_lines))
-    keywords = toks.join(mapping, "word").select("id", F.col("keyword").alias("word"))
-    out = bags(keywords)
+    counts = stored_word_counts(lines, stop_lines)
+    mapping = keyword_map(counts.select("word"), dictionary(dict_lines))
+    out = replaced_bags(counts, mapping, "keyword")
     if every_ad:
         ids = parse_ad_lines(lines).select("id").distinct()
         out = ids.join(out, ids["id"].eqNullSafe(out["id"]), "left").select(
@@ -109,6 +109,20 @@ def keyword_bags(lines: DataFrame, stop_lines: DataFrame, dict_lines: DataFrame,
     return out
 
 
+def stored_word_counts(lines: DataFrame, stop_lines: DataFrame) -> DataFrame:
+    """(id, word, n) of all content words, NULL ids included, stored in the shared folder:
+    the vocabulary and the bags are then both made from one pass over the ads."""
+    counts = content_tokens(lines, stop_lines).groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
+    return SharedTables(lines.sparkSession).store("word_counts", counts)
+
+
+def replaced_bags(counts: DataFrame, mapping: DataFrame, new_word: str) -> DataFrame:
+    """Bags with every word replaced by its ``new_word`` in ``mapping``; the join meets each
+    (id, word) once, however often the word occurs."""
+    replaced = counts.join(mapping.select("word", new_word), "word")
+    return bags_from_counts(replaced.groupBy("id", F.col(new_word).alias("word")).agg(F.sum("n").alias("n")))
+
+
 def id_word_counts(lines: DataFrame, stop_lines: DataFrame) -> DataFrame:
     """(id, word, n): content-word occurrences per non-NULL id, rows sharing an id merged."""
     toks = content_tokens(lines, stop_lines).where(F.col("id").isNotNull())
@@ -187,8 +201,10 @@ def stem_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem_ad_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every content-token occurrence with its stem: id, word, stem."""
-    toks = content_tokens(_ads(spark, folder), table(spark, folder, "stop_words"))
-    return toks.join(stem_map(toks.select("word")), "word").select("id", "word", "stem")
+    counts = stored_word_counts(_ads(spark, folder), table(spark, folder, "stop_words"))
+    stems = counts.join(stem_map(counts.select("word")), "word")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("_occurrence")
+    return stems.select("id", "word", "stem", each).drop("_occurrence")
 
 
 def stem_families(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,15 +247,16 @@ def correct_ad_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct content word: its correction, the rule applied, distance, occurrences."""
     toks = content_tokens(_ads(spark, folder), table(spark, folder, "stop_words"))
     occ = toks.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    occ = SharedTables(spark).store("occurrences", occ)
     fixes = correct_words(occ.select("word"), dictionary(table(spark, folder, "dict_words")))
     return fixes.join(occ, "word").select("word", "corrected", "rule", "distance", "occurrences")
 
 
 def ad_corrected_bags(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad id, its content words spelling-corrected without stemming."""
-    toks = content_tokens(_ads(spark, folder), table(spark, folder, "stop_words"))
-    fixes = correct_words(toks.select("word"), dictionary(table(spark, folder, "dict_words")))
-    return bags(toks.join(fixes.select("word", "corrected"), "word").select("id", F.col("corrected").alias("word")))
+    counts = stored_word_counts(_ads(spark, folder), table(spark, folder, "stop_words"))
+    fixes = correct_words(counts.select("word"), dictionary(table(spark, folder, "dict_words")))
+    return replaced_bags(counts, fixes, "corrected")
 
 
 def ad_keyword_bags(spark: SparkSession, folder: str) -> DataFrame:

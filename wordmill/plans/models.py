@@ -5,17 +5,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import field, tokens
 from wordmill.operators.lexicon import lexicon_net
+from wordmill.operators.shared_tables import SharedTables
 from wordmill.plans.keywords import keyword_bags
 from wordmill.plans.tables import table
-from wordmill.session import checkpoint_dir
 from wordmill.sources.lines import lexicon
 
 # ---------------------------------------------------------------------------------------
@@ -46,12 +44,8 @@ def distinct_tweets(lines: DataFrame, keys: DataFrame | None = None) -> DataFram
 
 def lexicon_features(docs: DataFrame, lex: DataFrame) -> DataFrame:
     """Add ``score`` (0 when unmatched), ``good``, ``bad`` (matching entries) and ``matched``."""
-    net = lexicon_net(lex)
-    per_word = lex.where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.count_if(F.col("score") > 0).alias("g"), F.count_if(F.col("score") < 0).alias("b")
-    ).join(net.select("word", "net"), "word")
     toks = docs.select("file", "line_no", F.explode(tokens("text")).alias("word"))
-    agg = toks.join(per_word, "word").groupBy("file", "line_no").agg(
+    agg = toks.join(_word_entries(lex), "word").groupBy("file", "line_no").agg(
         F.sum("net").alias("score"), F.sum("g").alias("good"), F.sum("b").alias("bad")
     )
     out = docs.join(agg, ["file", "line_no"], "left")
@@ -136,34 +130,39 @@ def predict_tweet_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Label every distinct feed line with a text as positive, negative or neutral, using
     a classifier trained on rated tweets with an even line number."""
     model, _ = train_sentiment_model(spark, folder)
-    lines = table(spark, folder, "tweet_lines")
-    # Score every row where it lies; copies of a line are identical, so duplicates are
-    # dropped on the small output instead of shuffling the feed first.
-    docs = lines.select("file", "line_no", field("line", "|", 10).alias("text")).where(F.col("text").isNotNull())
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
     lex = lexicon(table(spark, folder, "good_words"), table(spark, folder, "bad_words"))
-    feats = _with_words(_lexicon_features_by_row(docs, lex))
-    scored = model.transform(feats).select("file", "line_no", _label_of_prediction(model).alias("predicted"))
-    return scored.dropDuplicates(["file", "line_no"])
-
-
-def _lexicon_features_by_row(docs: DataFrame, lex: DataFrame) -> DataFrame:
-    """``lexicon_features`` keyed by a row id, for inputs that still hold copies."""
-    net = lexicon_net(lex)
-    per_word = lex.where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.count_if(F.col("score") > 0).alias("g"), F.count_if(F.col("score") < 0).alias("b")
-    ).join(net.select("word", "net"), "word")
-    toks = docs.select("_row", F.explode(tokens("text")).alias("word"))
-    agg = toks.join(per_word, "word").groupBy("_row").agg(
-        F.sum("net").alias("score"), F.sum("g").alias("good"), F.sum("b").alias("bad")
+    feats = _with_words(_features_of_lines(table(spark, folder, "tweet_lines"), lex))
+    return model.transform(feats).select("file", "line_no", _label_of_prediction(model).alias("predicted"))
+
+
+def _word_entries(lex: DataFrame) -> DataFrame:
+    """Per lexicon word: net score and numbers of good and bad entries."""
+    return lexicon_net(lex).select("word", "net").join(
+        lex.where(F.col("word").isNotNull()).groupBy("word").agg(
+            F.count_if(F.col("score") > 0).alias("g"), F.count_if(F.col("score") < 0).alias("b")
+        ),
+        "word",
     )
-    out = docs.join(agg, "_row", "left")
-    return out.select(
-        *docs.columns,
-        F.coalesce("score", F.lit(0)).cast("double").alias("score"),
-        F.coalesce("good", F.lit(0)).cast("double").alias("good"),
-        F.coalesce("bad", F.lit(0)).cast("double").alias("bad"),
-        F.col("score").isNotNull().cast("double").alias("matched"),
+
+
+def _features_of_lines(lines: DataFrame, lex: DataFrame) -> DataFrame:
+    """The ``lexicon_features`` of every distinct feed line with a text, from one scan.
+
+    Copies of a line are identical, so its sums are divided by the number of its rows
+    instead of removing copies from the feed first.
+    """
+    texts = lines.select("file", "line_no", field("line", "|", 10).alias("text")).where(F.col("text").isNotNull())
+    words = texts.select("file", "line_no", F.posexplode_outer(tokens("text")).alias("pos", "word"))
+    per_line = words.join(_word_entries(lex), "word", "left").groupBy("file", "line_no").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("rows"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("net", "g", "b")],
+        F.count("net").alias("hits"),
+    )
+    return per_line.select(
+        "file",
+        "line_no",
+        *[(F.col(c) / F.col("rows")).alias(name) for c, name in (("net", "score"), ("g", "good"), ("b", "bad"))],
+        (F.col("hits") > 0).cast("double").alias("matched"),
     )
 
 
@@ -202,82 +201,81 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
     and Σ_u c(w,u) = Σ_(t∋w) (|t| − 1), so each round is two aggregations over the
     (tweet, word) incidence and no word pairs are ever formed.
 
-    The incidence is stored twice, hash-partitioned by word and by tweet, so a round
-    shuffles only the per-word values and the per-tweet sums, never the incidence;
-    every third round's values are checkpointed to keep the lineage short.
+    Tweets with equal word sets are one row with a weight. A round joins the incidence with
+    the per-word values and sums them per set, then joins these sums back and sums them per
+    word. Both joins can be split where a word is in most tweets, and both sums start
+    inside the tasks, so no task needs all rows of a frequent word. Every round's values
+    are stored, which keeps the plan of the next one short.
     """
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tw = table(spark, folder, "tweet_lines").select(
-        F.monotonically_increasing_id().alias("t"), F.array_distinct(tokens(field("line", "|", 10))).alias("ws")
-    ).where(F.size("ws") >= 2)
-    incidence = tw.select("t", F.explode("ws").alias("word"), (F.size("ws") - 1).alias("deg"))
-    by_word = incidence.repartition(parts, "word").checkpoint(eager=True)
-    by_tweet = by_word.select("t", "word").repartition(parts, "t").checkpoint(eager=True)
+    tables = SharedTables(spark)
+    sets = table(spark, folder, "tweet_lines").select(
+        F.sort_array(F.array_distinct(tokens(field("line", "|", 10)))).alias("words")
+    ).where(F.size("words") >= 2).groupBy("words").agg(F.count(F.lit(1)).alias("times"))
+    # The ids are stored with the rows, so they never change between rounds.
+    numbered = sets.select(F.monotonically_increasing_id().alias("t"), "times", "words")
+    incidence = tables.store("incidence", numbered.select("t", "times", F.explode("words").alias("word"), (F.size("words") - 1).alias("others")))
     lists = lexicon(table(spark, folder, "good_words"), table(spark, folder, "bad_words"))
-    seeds = lexicon_net(lists).where(F.col("net") != 0).select("word", F.signum("net").alias("p0"))
-    degree = by_word.groupBy("word").agg(F.sum("deg").alias("denom"), F.count(F.lit(1)).alias("n_t"))
-    words = degree.join(seeds, "word", "left").select(
-        "word", "denom", "n_t", F.col("p0").isNotNull().alias("seed"), F.coalesce("p0", F.lit(0.0)).cast("double").alias("p0")
-    ).checkpoint(eager=True)
-    p = words.select("word", F.col("p0").alias("p"))
-    held = None
+    seeds = lexicon_net(lists).where(F.col("net") != 0).select("word", F.signum("net").cast("double").alias("p0"))
+    links = incidence.groupBy("word").agg(F.sum(F.col("times") * F.col("others")).alias("links"), F.sum("times").alias("tweets"))
+    words = tables.store("words", links.join(seeds, "word", "left"))
+    values = words.select("word", "links", "tweets", "p0", F.coalesce("p0", F.lit(0.0)).alias("p"))
     for k in range(iterations):
-        s_t = by_word.select("t", "word").join(p.where(F.col("p") != 0), "word").groupBy("t").agg(F.sum("p").alias("s"))
-        num = by_tweet.join(s_t, "t").groupBy("word").agg(F.sum("s").alias("sum_s"))
-        p = (
-            words.join(num, "word", "left").join(p.withColumnRenamed("p", "prev"), "word")
-            .select(
-                "word",
-                F.when(F.col("seed"), F.col("p0"))
-                .otherwise((F.coalesce("sum_s", F.lit(0.0)) - F.col("n_t") * F.col("prev")) / F.col("denom"))
-                .alias("p"),
-            )
-        )
-        # Every third round is written to the shared checkpoint folder, which cuts the
-        # lineage; the rounds between are cached and released once the next exists.
-        if (k + 1) % 3 == 0 or k + 1 == iterations:
-            p = p.checkpoint(eager=True)
-        else:
-            p = p.persist()
-            p.count()
-        if held is not None:
-            held.unpersist()
-        held = p if p.is_cached else None
-    return words.join(p, "word").select("word", "seed", F.col("p").alias("polarity"))
+        sums = incidence.join(values.where("p <> 0").select("word", "p"), "word").groupBy("t").agg(F.sum("p").alias("s"))
+        spread = incidence.join(sums, "t").groupBy("word").agg(F.sum(F.col("times") * F.col("s")).alias("s"))
+        learnt = (F.coalesce("s", F.lit(0.0)) - F.col("tweets") * F.col("p")) / F.col("links")
+        values = tables.store(f"values{k}", values.join(spread, "word", "left").select("word", "links", "tweets", "p0", F.coalesce("p0", learnt).alias("p")))
+    return values.select("word", F.col("p0").isNotNull().alias("seed"), F.col("p").alias("polarity"))
 
 
 # ---------------------------------------------------------------------------------------
 # Topics of job ads
 
 
-def ad_topic_model(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 10, vocab_size: int = 1 << 12,
-                   seed: int = 7):
-    """Fit LDA over the keyword bags; returns (bags with features, fitted vectorizer, LDA model)."""
+def topic_shares(counts: DataFrame, topics: int, rounds: int, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Probabilistic topics of (id, word, n) counts by expectation-maximization.
+
+    Returns (id, mix) and (word, share): the topic mix of every id, and each topic's
+    probability of every word. Both are tables that grow with the data, so every word takes
+    part, however rare or common, and no vocabulary is held in one place. Starting shares
+    come from hashes of the words.
+    """
+    tables = SharedTables(counts.sparkSession)
+    counts = tables.store("counts", counts)
+    each = range(topics)
+    vector = lambda name: F.array(*[F.col(f"{name}{k}") for k in each])
+    random = lambda k: 0.5 + F.pmod(F.xxhash64("word", F.lit(seed * 1000 + k)), F.lit(1000)) / 1000
+    total = counts.agg(F.count_distinct("word")).first()[0] or 1
+    shares = counts.select("word").distinct().select("word", F.array(*[random(k) / total for k in each]).alias("share"))
+    mixes = counts.select("id").distinct().select("id", F.array(*[F.lit(1.0 / topics)] * topics).alias("mix"))
+    for step in range(rounds):
+        joint = counts.join(shares, "word").join(mixes, "id")
+        joint = joint.select("id", "word", "n", *[(F.col("share")[k] * F.col("mix")[k]).alias(f"j{k}") for k in each])
+        weight = F.col("n") / sum((F.col(f"j{k}") for k in each), F.lit(1e-300))
+        parts = tables.store(f"parts{step}", joint.select("id", "word", *[(F.col(f"j{k}") * weight).alias(f"r{k}") for k in each]))
+        per_topic = parts.agg(*[F.sum(f"r{k}") for k in each]).first()
+        sums = [F.sum(f"r{k}").alias(f"s{k}") for k in each]
+        # A little of every topic stays in each mix, so that none is lost for good.
+        mixes = parts.groupBy("id").agg(*sums).select("id", vector("s").alias("s")).select("id", F.transform("s", lambda x: (x + 0.01) / (F.aggregate("s", F.lit(0.0), lambda a, b: a + b) + 0.01 * topics)).alias("mix"))
+        shares = parts.groupBy("word").agg(*sums).select("word", F.array(*[F.col(f"s{k}") / F.lit(float(per_topic[k] or 1)) for k in each]).alias("share"))
+        mixes, shares = tables.store(f"mixes{step}", mixes), tables.store(f"shares{step}", shares)
+        tables.drop(f"parts{step}")
+    return mixes, shares
+
+
+def ad_topics(spark: SparkSession, folder: str, k: int = 10, top_words: int = 10, rounds: int = 12) -> DataFrame:
+    """Per ad: its dominant topic, that topic's weight, the full topic mix, and the words
+    most typical of that topic: those whose share there exceeds their usual one most."""
     bags = keyword_bags(table(spark, folder, "ad_lines"), table(spark, folder, "stop_words"), table(spark, folder, "dict_words"))
-    # The bags feed the vectorizer, the model and the topic mixes: compute them once.
-    bags = bags.where(F.col("id").isNotNull()).persist()
-    # Words in more than half of the ads say nothing about topics; words in a few ads are noise.
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=5.0, maxDF=0.5).fit(bags)
-    feats = cv.transform(bags).persist()
-    # Expectation-maximization over the ad-word graph; on these bags the online
-    # variational optimizer collapsed every ad into one topic.
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features").fit(feats)
-    return feats, cv, lda
-
-
-def ad_topics(spark: SparkSession, folder: str, k: int = 10, top_words: int = 10) -> DataFrame:
-    """Per ad: its dominant topic, that topic's weight, the full topic mix, and the top
-    words of the dominant topic."""
-    feats, cv, lda = ad_topic_model(spark, folder, k)
-    # k rows of term indices from the fitted model, named through its vocabulary.
-    described = lda.describeTopics(top_words).collect()
-    topics = spark.createDataFrame(
-        [(int(r["topic"]), [cv.vocabulary[i] for i in r["termIndices"]]) for r in described],
-        "topic int, topic_words array<string>",
-    )
-    mixes = lda.transform(feats).select("id", vector_to_array("topicDistribution").alias("mix"))
-    best = mixes.select(
-        "id", "mix", F.array_position("mix", F.array_max("mix")).cast("int").alias("_pos"), F.array_max("mix").alias("weight")
-    ).select("id", (F.col("_pos") - 1).alias("topic"), "weight", "mix")
+    counts = bags.where(F.col("id").isNotNull()).select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
+    mixes, shares = topic_shares(counts, k, rounds)
+    usual = F.aggregate("share", F.lit(0.0), lambda a, b: a + b) / k
+    gain = lambda topic: F.col("share")[topic] * F.log(F.col("share")[topic] / usual)
+    topics = None
+    for topic in range(k):
+        # A distributed top-k for each of the few topics.
+        words = shares.where(F.col("share")[topic] > 0).select("word", gain(topic).alias("gain")).orderBy(F.desc("gain"), "word").limit(top_words)
+        named = words.agg(F.sort_array(F.collect_list(F.struct((-F.col("gain")).alias("g"), "word")))["word"].alias("topic_words"))
+        named = named.select(F.lit(topic).alias("topic"), "topic_words")
+        topics = named if topics is None else topics.unionByName(named)
+    best = mixes.select("id", "mix", F.array_max("mix").alias("weight"), (F.array_position("mix", F.array_max("mix")) - 1).cast("int").alias("topic"))
     return best.join(F.broadcast(topics), "topic").select("id", "topic", "weight", "mix", "topic_words")

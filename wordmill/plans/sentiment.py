@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import field, hashtags, parse_feed_time, sentiment_label, tokens
+from wordmill.functions.text import field, hashtags, parse_feed_time, sentiment_label, tokens, utc_hour
 from wordmill.operators.lexicon import lexicon_net, match_lexicon, score_documents
 from wordmill.operators.numbering import dense_number
 from wordmill.plans.tables import table
@@ -241,7 +241,7 @@ def unmatched_lexicon_entries(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched.select(
         "word",
         F.when(F.col("in_good") & F.col("in_bad"), "both").when(F.col("in_good"), "good").otherwise("bad").alias("list"),
-        F.when(F.col("word").rlike("^[a-z0-9-]+$"), "unused").otherwise("unreachable").alias("reason"),
+        F.when(F.col("word").rlike(r"^[a-z0-9-]+\z"), "unused").otherwise("unreachable").alias("reason"),
     )
 
 
@@ -270,7 +270,7 @@ def top_users_by_net_sentiment(spark: SparkSession, folder: str, k: int = 100) -
 def sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of creation: tweets and scored tweets per label."""
     lines, good, bad = _inputs(spark, folder)
-    tw = tweets(lines).withColumn("hour", F.date_trunc("hour", "created_at"))
+    tw = tweets(lines).withColumn("hour", utc_hour("created_at"))
     return label_counts_by(tw, lexicon(good, bad), "hour")
 
 
