@@ -23,24 +23,28 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     tables = SharedTables(edges.sparkSession)
     ends = F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
     links = tables.store("0", edges.where(ends).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    before, step = None, 0
-    while True:
+    step = 0
+    while not _are_stars(links):
         step += 1
         links = tables.store(str(step), _small_star(_large_star(links)))
         tables.drop(str(step - 1))
-        now = links.agg(F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long"))).first()
-        if now == before:
-            break
-        before = now
     stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(links.select("v", "v").distinct())
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is linked to one smaller node, and that one to none."""
+    up, down = F.lit(1).alias("up"), F.lit(0).alias("down")
+    ends = links.select(F.col("u").alias("node"), up, down).union(links.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = links.union(links.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, F.col("u") == F.col("w")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(least, F.col("u") == F.col("w")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
