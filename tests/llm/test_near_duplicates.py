@@ -33,10 +33,11 @@ def corpus():
     words = [f"w{i}" for i in range(400)] + ["É", "Zoë", "x.y"]
     rows = []
     for base in range(25):
-        text = [rng.choice(words) for _ in range(rng.choice([3, 8, 60, 200]))]
-        for _ in range(rng.choice([1, 2, 6, 12])):
+        edits = 25 if base % 5 else 9  # every fifth family lies about the limit
+        text = [rng.choice(words) for _ in range(rng.choice([3, 8, 60, 200] if base % 5 else [200]))]
+        for _ in range(rng.choice([1, 2, 6, 12] if base % 5 else [25])):
             copy = list(text)
-            for _ in range(rng.randrange(0, 1 + len(copy) // 25)):
+            for _ in range(rng.randrange(0, 1 + len(copy) // edits)):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             rows.append((rng.choice([" ", "\n", "\t "]).join(copy)).upper() if rng.random() < 0.2 else " ".join(copy))
     rows += ["", None, "   \n", "one", "ONE", "one two", "long " * 40000, "long " * 39000, "a b c d e", "a b c d e a b c d e"]
@@ -49,9 +50,10 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     rows = corpus()
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n int, component string")
     expected = all_pairs(rows)
-    # With no allowance for pairs every remaining comparison goes through another leader.
-    for allowance in (near_duplicates.PAIRS_PER_ROW, 0):
-        monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", allowance)
+    # Small blocks make every family a large one.
+    for block, ids in ((near_duplicates.BLOCK, near_duplicates.BROADCAST_IDS), (3, 0)):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", ids)
         got = near_duplicate_groups(docs).collect()
         assert len(got) == len(rows)
         assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == expected

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.batches import sliced, utf8_buffer
@@ -27,7 +27,8 @@ PERCENT = 75
 # 32 bands with probability 5e-6.
 BANDS = 32
 BAND_VALUES = 4
-PAIRS_PER_ROW = 4
+BLOCK = 512  # documents
+BROADCAST_IDS = 2_000_000  # 8 bytes each
 
 
 def min_max_bands(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
@@ -91,9 +92,56 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: in
     return both.mapInArrow(run, "x long, y long")
 
 
-def _sizes_fit(percent: int, *sizes: Column) -> Column:
-    """Sets whose sizes differ too much cannot reach the similarity."""
-    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all documents connected within one block, from exact set sizes.
+
+    Shingles become columns of 0 and 1, so products of the rows count what documents share.
+    """
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of two documents or more can be shared.
+    number = np.cumsum(count > 1) - 1
+    row, column = row[count[column] > 1], number[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int((count > 1).sum()), 4096):
+        low, high = np.searchsorted(column, [at, at + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[low:high], column[low:high] - at] = 1
+        shared += part @ part.T
+    linked = (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
+    group, links = np.arange(len(sets)), []
+    for i, j in np.argwhere(np.triu(linked, 1)):
+        if group[i] != group[j]:
+            group[group == group[j]] = group[i]
+            links.append((int(i), int(j)))
+    return links
+
+
+def links_in_families(families: DataFrame, texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """(x, y) links that connect what is connected within each family.
+
+    ``families`` has (id, family). A large family is dealt into blocks and every pair of
+    blocks is compared in a task of its own, so no task holds more than two blocks.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    dealt = families.join(sizes, "family").select("family", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("family", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = dealt.join(texts, "id").select("family", "i", "j", "id", "text")
+
+    def run(group: pa.Table) -> pa.Table:
+        hasher = WordHasher(SPACED)
+        ids, sets = group.column("id").to_numpy(), []
+        for batch in sliced(group.to_batches(), "text"):
+            hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
+            sets += [shingle_set(hashes[a:b], words) for a, b in zip(first, first[1:])]
+        found = np.array(links_within(sets, percent), np.int64).reshape(-1, 2)
+        return pa.table({"x": ids[found[:, 0]], "y": ids[found[:, 1]]})
+
+    return rows.groupBy("family", "i", "j").applyInArrow(run, "x long, y long")
 
 
 def near_duplicate_groups(
@@ -115,50 +163,35 @@ def near_duplicate_groups(
     # Equal sets form one class, and only its smallest document takes part in the search.
     linkable = sketches.where("n > 0 and id is not null")
     classes = linkable.groupBy("n", "a", "b").agg(F.min("id").alias("rep"))
-    members = tables.store("members", linkable.join(classes, ["n", "a", "b"]).select("id", "rep").distinct())
-    alone = members.groupBy("id").agg(F.min("rep").alias("rep"))
-    reps = linkable.join(classes, ["n", "a", "b"]).where("id = rep").select("id", "n", F.explode(F.array_distinct("bands")).alias("band"))
-    reps = reps.distinct()
-    shared = reps.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    buckets = tables.store("buckets", reps.join(shared.select("band"), "band"))
-    n_reps = classes.count()
-
-    unique_texts = texts.where("id is not null and text is not null")
-    links = members.where("id <> rep").select(F.col("id").alias("x"), F.col("rep").alias("y"))
-    groups, step = None, 0
-    while True:
-        # The smallest document of each bucket meets all others there: pairs grow in
-        # proportion to the rows, whatever a bucket's size.
-        leaders = buckets.groupBy("band").agg(F.min(F.struct("id", "n")).alias("lead"))
-        stars = buckets.join(leaders, "band").where((F.col("id") != F.col("lead.id")) & _sizes_fit(percent, F.col("n"), F.col("lead.n")))
-        if groups is not None:
-            stars = _apart(stars.select("band", "id", "n", "lead"), groups)
-        pairs = stars.select(F.col("lead.id").alias("x"), F.col("id").alias("y")).distinct()
-        found = tables.store(f"links{step}", confirmed(pairs, unique_texts, words, percent))
-        links = links.union(found)
-        groups = tables.store(f"groups{step}", connected_components(links, "x", "y"))
-
-        # What is left are pairs of one bucket, without its leader, in different groups.
-        rest = buckets.join(leaders.select("band", "lead.id"), ["band", "id"], "left_anti")
-        rest = rest.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", F.coalesce("component", "id").alias("component"))
-        rest = tables.store(f"rest{step}", rest)
-        by_group = rest.groupBy("band", "component").agg(F.count(F.lit(1)).alias("c"))
-        open_bands = by_group.groupBy("band").agg(F.sum("c").alias("m"), F.sum(F.col("c") * F.col("c")).alias("within")).where("m * m > within")
-        left = open_bands.agg(F.sum((F.col("m") * F.col("m") - F.col("within")) / 2)).first()[0] or 0
-        if not left:
-            break
-        rest = rest.join(open_bands.select("band"), "band")
-        if left <= PAIRS_PER_ROW * n_reps:
-            other = rest.select("band", F.col("id").alias("y"), F.col("n").alias("m"), F.col("component").alias("other"))
-            pairs = rest.join(other, "band").where((F.col("id") < F.col("y")) & (F.col("component") != F.col("other")) & _sizes_fit(percent, F.col("n"), F.col("m")))
-            pairs = pairs.select(F.col("id").alias("x"), "y").distinct()
-            found = tables.store("last", confirmed(pairs, unique_texts, words, percent))
-            groups = connected_components(links.union(found), "x", "y")
-            break
-        buckets = rest.select("band", "id", "n")
-        step += 1
-
-    component = alone.join(groups, F.col("id") == F.col("node"), "left").select(F.col("id").alias("_id"), F.coalesce("component", "rep").alias("component"))
+    members = tables.store("members", linkable.join(classes, ["n", "a", "b"]).select("id", "rep", "n", F.when(F.col("id") == F.col("rep"), F.col("bands")).alias("bands")))
+    reps = members.select("id", F.explode(F.array_distinct("bands")).alias("band"))
+    shared = reps.groupBy("band").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets = tables.store("buckets", reps.join(shared, "band").select("band", "id", "lead", "size"))
+
+    # From here on only the texts of documents that share a bucket matter.
+    candidates = tables.store("candidates", buckets.select("id").distinct())
+    side = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
+    texts = tables.store("texts", texts.join(side, "id", "left_semi").dropDuplicates(["id"]))
+
+    # The smallest document of each bucket meets all others there, so the pairs grow in
+    # proportion to the rows whatever a bucket's size.
+    stars = buckets.where("id <> lead").select(F.col("lead").alias("x"), F.col("id").alias("y")).distinct()
+    found = tables.store("found", confirmed(stars, texts, words, percent))
+
+    # Buckets whose other documents did not all join one leader may hide links between these.
+    # Their documents are compared in families that hold each of them once.
+    joined = found.groupBy(F.col("y").alias("node")).agg(F.min("x").alias("leader"))
+    rest = buckets.where("size > 2 and id <> lead").join(joined, F.col("id") == F.col("node"), "left")
+    rest = rest.select("band", "id", F.coalesce("leader", "id").alias("leader"))
+    apart = rest.groupBy("band").agg(F.min("id").alias("first"), F.min("leader").alias("low"), F.max("leader").alias("high")).where("low <> high")
+    chains = tables.store("chains", rest.join(apart, "band").select("id", "first").distinct())
+    families = connected_components(chains, "id", "first").select(F.col("node").alias("id"), F.col("component").alias("family"))
+    links = found.union(links_in_families(families, texts, words, percent))
+    groups = tables.store("all_groups", connected_components(links, "x", "y"))
+
+    component = members.select("id", "rep").distinct().join(groups, F.col("rep") == F.col("node"), "left")
+    component = component.select(F.col("id").alias("_id"), F.coalesce("component", "rep").alias("component"))
+    component = component.groupBy("_id").agg(F.min("component").alias("component"))
     rows = sketches.select("id", "n").join(component, F.col("id") == F.col("_id"), "left")
     component_id = F.coalesce("component", "id")
     return rows.select(
@@ -169,14 +202,6 @@ def near_duplicate_groups(
     )
 
 
-def _apart(stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of a bucket whose document and leader are not yet in one group."""
-    own = groups.select(F.col("node").alias("_a"), F.col("component").alias("_ca"))
-    lead = groups.select(F.col("node").alias("_b"), F.col("component").alias("_cb"))
-    joined = stars.join(own, F.col("id") == F.col("_a"), "left").join(lead, F.col("lead.id") == F.col("_b"), "left")
-    return joined.where(F.coalesce("_ca", "id") != F.coalesce("_cb", "lead.id"))
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicate_groups(table(spark, folder, "documents"))
