@@ -114,8 +114,10 @@ def fit_classifier(texts: list[str | None], faults: np.ndarray) -> Classifier:
         raw, offsets = utf8_buffer(pa.array(texts[at : at + 500], pa.string()))
         row, code, words = _stems(hasher, raw, offsets)
         shapes.append(_shapes(raw, offsets, row, words))
-        stem, n = np.unique(np.stack([(row + at).astype(np.uint64), code]), axis=1, return_counts=True)
-        parts.append((stem[0].astype(np.int64), stem[1], np.log1p(n)))
+        order = np.lexsort((code, row))
+        row, code = row[order], code[order]
+        heads = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])])) if len(row) else row
+        parts.append((row[heads] + at, code[heads], np.log1p(np.diff(np.append(heads, len(row))))))
     row, code, n = (np.concatenate(p) for p in zip(*parts))
     stems, which = np.unique(code, return_inverse=True)
     total, squares = np.bincount(which, n), np.bincount(which, n * n)
@@ -131,8 +133,10 @@ def fit_classifier(texts: list[str | None], faults: np.ndarray) -> Classifier:
     shape = np.concatenate(shapes)
     center, scale = shape.mean(axis=0), shape.std(axis=0) + 1e-3
     x = np.zeros((len(texts), len(chosen) + shape.shape[1] + 1))
-    at, stem, n = Classifier.counts(stems[chosen], row.repeat(np.rint(np.expm1(n)).astype(int)), code.repeat(np.rint(np.expm1(n)).astype(int)))
-    x[at, stem] = n
+    place = np.full(len(stems), -1)
+    place[chosen] = np.arange(len(chosen))
+    known = place[which] >= 0
+    x[row[known], place[which[known]]] = n[known]
     x[:, len(chosen) : -1] = (shape - center) / scale
     x[:, -1] = 1
     penalty = np.concatenate([np.full(len(chosen), 0.3), np.full(shape.shape[1], 1.0), [1e-6]])
