@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.batches import sliced
+from wordmill.operators.shared_tables import SharedTables
 
 NAMES = r"(?:api|key|token|secret|passwo?r?d|passwd|pwd|credential|auth)"
 CANDIDATE = re.compile(
@@ -159,7 +160,10 @@ def train_filter(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
     known = find_candidates(rows, dictionary, "label").where("label.value = value and label.secret is not null")
     columns = [F.col("features")[i].alias(name) for i, name in enumerate(FEATURES)]
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="vector")
-    table = assembler.transform(known.select(F.col("label.secret").alias("secret"), *columns))
+    # Training reads its rows once for each level of the trees.
+    known = known.select(F.col("label.secret").alias("secret"), *columns)
+    known = SharedTables(labelled.sparkSession).store("labelled", known)
+    table = assembler.transform(known)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=1)
     return PipelineModel([assembler, forest.fit(table)])
 
