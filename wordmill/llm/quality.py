@@ -1,6 +1,6 @@
 """Judging documents by their text and by the site they come from.
 
-A classifier learnt from labelled documents turns each text into evidence. Its verdicts on
+A classifier learnt from labelled documents turns each text into evidence. Its judgements on
 all documents of a site say how often that site offends; a site with few documents is drawn
 towards its host, and a host towards the whole collection, as far as the spread between
 them justifies (hierarchical empirical Bayes). Evidence and site together give the
@@ -145,7 +145,7 @@ def fit_classifier(texts: list[str | None], faults: np.ndarray) -> Classifier:
 
 
 def with_evidence(docs: DataFrame, classifier: Classifier, text_col: str = "text") -> DataFrame:
-    """``docs`` with an ``_evidence_<fault>`` column for each fault, and ``_text`` gone again."""
+    """``docs`` with an ``_evidence_<fault>`` column for each fault."""
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
     names = [f"_evidence_{f}" for f in FAULTS]
     schema = StructType([*docs.schema.fields, *[StructField(n, DoubleType()) for n in names]])
@@ -237,7 +237,7 @@ def judge_documents(
     judged = seen.join(side, ["_host", "_path"])
     out = []
     for f in FAULTS:
-        # The document's own verdict is taken out of its site's before they are combined.
+        # The document's own probability is taken out of its site's before they are combined.
         others = F.greatest(F.col(f"_sum_{f}") - alone[f], F.lit(0.0))
         prior = (others + F.col(f"_k_{f}") * F.col(f"_host_{f}")) / (F.col("_n") - 1 + F.col(f"_k_{f}"))
         prior = F.least(F.greatest(prior, F.lit(1e-6)), F.lit(1 - 1e-6))
