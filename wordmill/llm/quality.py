@@ -119,7 +119,9 @@ def fit_classifier(texts: list[str | None], faults: np.ndarray) -> Classifier:
         heads = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])])) if len(row) else row
         parts.append((row[heads] + at, code[heads], np.log1p(np.diff(np.append(heads, len(row))))))
     row, code, n = (np.concatenate(p) for p in zip(*parts))
-    stems, which = np.unique(code, return_inverse=True)
+    del parts
+    stems = np.unique(code)
+    which = np.searchsorted(stems, code)
     total, squares = np.bincount(which, n), np.bincount(which, n * n)
     chosen = np.zeros(0, np.int64)
     for y in faults.T:
