@@ -29,6 +29,7 @@ from wordmill.plans.tables import table
 PASSAGE = 50  # bytes
 SEED = 24  # bytes of the strings that give a passage its key
 SHALLOW = 24  # bytes ordered by quicksort
+SLICE_BYTES = 2 << 20  # text that a task handles at once
 KEY_BYTES = 16 << 20  # text whose keys meet in one task
 SORT_BYTES = 2 << 20  # text whose suffixes are sorted in one task
 REPEATS = "doc long, starts array<int>, ends array<int>"
@@ -86,14 +87,14 @@ def _dealt(key: np.ndarray, tasks: int) -> np.ndarray:
 
 
 def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
-    """(doc, keys): for each document the lower halves of keys that other documents have too.
+    """(id, keys): for each document the lower halves of keys that other documents have too.
 
     Keys that several documents of a slice share are settled there, and go on as a single
     entry, so a passage of very many documents costs each task little.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             runs = Runs(*utf8_buffer(batch.column("text")))
             ids = batch.column("id").to_numpy()
             order = np.lexsort((runs.row, runs.key))
@@ -139,12 +140,20 @@ def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
         parts[0].append(docs[shared])
         parts[1].append(keys[shared])
         docs, keys = (np.concatenate(p) for p in parts)
+        block = docs % tasks
+        order = np.argsort(block, kind="stable")
+        blocks, sizes = np.unique(block, return_counts=True)
+        return pa.table({"block": blocks, "docs": _lists(docs[order], sizes), "keys": _lists(keys[order], sizes)})
+
+    def gather(group: pa.Table) -> pa.Table:
+        docs, keys = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "keys"))
         order = np.argsort(docs, kind="stable")
         ids, sizes = np.unique(docs, return_counts=True)
-        return pa.table({"doc": ids, "keys": _lists(keys[order], sizes)})
+        return pa.table({"id": ids, "keys": _lists(keys[order], sizes)})
 
     rows = texts.mapInArrow(propose, "task long, kind int, docs array<long>, sizes array<int>, keys array<int>")
-    return rows.groupBy("task").applyInArrow(answer, "doc long, keys array<int>")
+    answers = rows.groupBy("task").applyInArrow(answer, "block long, docs array<long>, keys array<int>")
+    return answers.groupBy("block").applyInArrow(gather, "id long, keys array<int>")
 
 
 def equal_passages(text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,7 +242,7 @@ def repeated_spans(texts: DataFrame, keys: DataFrame, tasks: int) -> DataFrame:
     """(doc, starts, ends): byte spans made of passages that a smaller document holds."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             raw, offsets = utf8_buffer(batch.column("text"))
             runs, ids = Runs(raw, offsets), batch.column("id").to_numpy()
             wanted = batch.column("keys")
@@ -305,12 +314,12 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     named = texts.where("id is not null")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keys = shared_keys(named, 1 + size // KEY_BYTES).groupBy(F.col("doc").alias("id")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    found = repeated_spans(named, tables.store("keys", keys), 1 + size // SORT_BYTES)
+    keys = tables.store("keys", shared_keys(named, 1 + size // KEY_BYTES))
+    found = repeated_spans(named, keys, 1 + size // SORT_BYTES)
     spans = found.groupBy(F.col("doc").alias("id")).agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             raw, offsets = utf8_buffer(batch.column("text"))
             depth = np.zeros(len(raw) + 1, np.int32)
             for name, step in (("starts", 1), ("ends", -1)):
@@ -326,7 +335,10 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             columns = [batch.column("id"), pa.array(kept, pa.binary()), *(pa.array(np.diff(x)) for x in (offsets, *sums))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    out = texts.join(spans, "id", "left").mapInArrow(remove, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    # Both joins take the documents with an id, so their texts are shuffled once for the two.
+    none = F.lit(None).cast("array<int>")
+    rest = texts.where("id is null").select("id", "text", none.alias("starts"), none.alias("ends"))
+    out = named.join(spans, "id", "left").union(rest).mapInArrow(remove, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return out.withColumnRenamed("id", id_col)
 
 
