@@ -1,5 +1,6 @@
 """Boilerplate lines are judged against the pages of their own host."""
 
+import random
 from collections import Counter, defaultdict
 
 from wordmill.llm import site_lines
@@ -48,3 +49,18 @@ def test_empty_table_and_query(spark, scratch_dir):
     assert drop_site_lines(docs.limit(0)).count() == 0
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert documents_without_site_lines(spark, scratch_dir).count() == len(pages())
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    """A third of a host's pages are copies, another one near copies that differ in a few words."""
+    rng = random.Random(5)
+    article = lambda: [" ".join(f"w{rng.randrange(3000)}" for _ in range(12)) for _ in range(10)]
+    copied, edited = article(), article()
+    bodies = [article() for _ in range(40)] + [copied] * 40
+    for i in range(40):
+        lines = list(edited)
+        lines[i % 10] = lines[i % 10].replace(" ", f" new{i} ", 1)
+        bodies.append(lines)
+    rows = [(i, "\n".join(["Menu", *body, "All rights reserved"]), "host") for i, body in enumerate(bodies)]
+    got = drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "\n".join(body) for i, body in enumerate(bodies)}

@@ -2,18 +2,29 @@
 
 Menus, slogans and notices stand on a large share of a site's pages, and article lines
 do not. For every host, the number of pages that hold a line is divided by the host's
-number of pages, and lines above a ratio are taken out of that host's pages.
+number of pages, and lines above a ratio are taken out of that host's pages. Copies of one
+page count as a single page.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.llm.batches import sliced, utf8_buffer
+from wordmill.llm.words import SPACED, WordHasher, shingle_set
+from wordmill.operators.shared_tables import SharedTables
 from wordmill.plans.tables import table
 from wordmill.session import checkpoint_dir
 
 BROADCAST_LINES = 200_000  # about 20 bytes each
+WORDS = 5  # in a shingle
+SKETCH = 32  # shingles that stand for a page
+OWN_SHARE = 0.25  # of its shingles, which a near copy may have to itself
 EDGES = r"^[\s\x{A0}]+|[\s\x{A0}]+$"
 
 
@@ -23,24 +34,64 @@ def _key(line: Column) -> Column:
     return F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
 
 
+def page_contents(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """(page, host, lines, sketch) for each row with a host: a number for the row, the keys of
+    its distinct lines, and the least hashes of its word shingles. Texts without words share
+    one sketch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SPACED)
+        for batch in sliced(batches, "text"):
+            hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
+            parts = [shingle_set(hashes[a:b], WORDS)[:SKETCH] if b > a else np.zeros(1, np.uint64) for a, b in zip(first, first[1:])]
+            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+            sketch = pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page", "host", "lines")), sketch], ["page", "host", "lines", "sketch"])
+
+    keys = F.array_compact(F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _key)))
+    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host is not null")
+    rows = pages.select(F.monotonically_increasing_id().alias("page"), "host", "text", keys.alias("lines"))
+    kind = rows.schema["host"].dataType.simpleString()
+    return rows.mapInArrow(run, f"page long, host {kind}, lines array<struct<a: long, b: long>>, sketch array<long>")
+
+
+def copied_pages(pages: DataFrame, tables: SharedTables) -> DataFrame:
+    """(page, copies) of every page whose content stands on several pages of its host.
+
+    All but a quarter of a page's shingles stand on ``copies`` pages at least. Shared menus do
+    not make a copy as long as more than that quarter is the page's own text.
+    """
+    parts = pages.select("page", F.explode("sketch").alias("part"), "host").select("page", F.xxhash64("host", "part").alias("part"))
+    counts = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join is dealt anew and a part of very many pages can be split.
+    met = parts.join(tables.store("parts", counts), "part", "left").groupBy("page")
+    seen = met.agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
+    return seen.select("page", F.get("n", F.floor(F.size("n") * OWN_SHARE).cast("int")).alias("copies")).where("copies > 1")
+
+
 def boilerplate_lines(
     docs: DataFrame, ratio: float, min_pages: int, host_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
     """Lines on more than ``ratio`` of a host's pages and on ``min_pages`` pages at least.
 
     Returns (host, a, b, pages, host_pages), with ``a`` and ``b`` the line's key. A line
-    counts once for each page. Blank lines and pages without a host count nowhere. As the
-    shares of one host sum to its average number of lines, it has at most that average
-    divided by ``ratio`` such lines, however many pages it has.
+    counts once for each page, and copies of a page, near copies too, count as one page
+    together: an article does not become boilerplate by being stored often. Blank lines and
+    pages without a host count nowhere. As the shares of one host sum to its average number
+    of lines, it has at most that average divided by ``ratio`` such lines, however many pages
+    it has.
     """
-    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host is not null")
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _key))
+    tables = SharedTables(docs.sparkSession)
+    pages = tables.store("pages", page_contents(docs, host_col, text_col))
+    copies = tables.store("copies", copied_pages(pages, tables))
+    weighed = pages.select("page", "host", "lines").join(copies, "page", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
+    # Shares of copies add up to whole pages only after rounding.
+    total = F.round(F.sum("weight"), 6)
+    totals = weighed.groupBy("host").agg(total.alias("host_pages"))
     counts = (
-        pages.select("host", F.explode(keys).alias("key"))
-        .where("key is not null")
+        weighed.select("host", "weight", F.explode("lines").alias("key"))
         .groupBy("host", "key.a", "key.b")
-        .agg(F.count(F.lit(1)).alias("pages"))
+        .agg(total.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     return counts.join(totals, "host").where(F.col("pages") > ratio * F.col("host_pages"))
