@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wordmill.llm.fingerprints import as_text, close_fingerprints, likeness, simhash
+from wordmill.llm.fingerprints import RADIUS, as_text, close_fingerprints, likeness, simhash
 
 
 def test_equal_texts_and_odd_rows(spark):
@@ -38,3 +38,25 @@ def test_search_finds_every_close_fingerprint(spark):
         got = {((r.query0, r.query1), (r.bits0, r.bits1), r.distance) for r in close_fingerprints(asked, table, radius, blocks).collect()}
         want = {(split(q), split(v), (q ^ v).bit_count()) for q in base + [0] for v in values if (q ^ v).bit_count() <= radius}
         assert got == want
+
+
+def test_search_reaches_near_copies(spark):
+    """Up to the standard radius every fingerprint is found, wherever its bits differ."""
+    rng = random.Random(6)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    split = lambda v: (signed(v & (1 << 64) - 1), signed(v >> 64))
+    base = [rng.getrandbits(128) for _ in range(5)]
+    values = {b ^ sum(1 << p for p in rng.sample(range(128), n)) for b in base for n in range(25) for _ in range(20)}
+    table, asked = (spark.createDataFrame([split(v) for v in x], "bits0 long, bits1 long") for x in (values, base))
+    got = [((r.query0, r.query1), (r.bits0, r.bits1), r.distance) for r in close_fingerprints(asked, table).collect()]
+    want = {(split(q), split(v), (q ^ v).bit_count()) for q in base for v in values if (q ^ v).bit_count() <= RADIUS}
+    assert len(got) == len(want) and set(got) == want and RADIUS >= 16
+
+
+def test_near_copies_are_close(spark):
+    """A text with one changed word in fifty is found from the original."""
+    rng = random.Random(7)
+    words = [rng.choice("bdfgklmn") + "".join(rng.choices("aeiourst", k=rng.randrange(2, 9))) for _ in range(400)]
+    changed = [f"other{i}" if i % 50 == 0 else w for i, w in enumerate(words)]
+    prints = simhash(spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string"), "doc_id")
+    assert close_fingerprints(prints.where("doc_id = 1"), prints).count() == 2

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 128
-RADIUS = 3
-BLOCKS = 5
+# Nine in ten texts that share 75 % of their 5-word shingles or more are this close, while
+# unrelated ones differ in 63 bits on average.
+RADIUS = 17
+BLOCKS = 6
 LONGEST_WEIGHTED = 12
 LOW_HALF = 0xFFFFFFFF
 
@@ -79,21 +81,22 @@ def likeness(left: list[Column], right: list[Column]) -> Column:
     return 1 - distance(left, right) / F.lit(float(BITS))
 
 
-def _tables(radius: int, blocks: int) -> Column:
-    """The lookup keys of a fingerprint: one for each choice of ``blocks - radius`` blocks.
+def _blocks(radius: int, blocks: int) -> list[tuple[list[int], int]]:
+    """(bit places, radius) of each block that is searched.
 
-    Fingerprints within ``radius`` bits agree in at least that many whole blocks, so they
-    share a key in some table.
+    The radii add up so that fingerprints within ``radius`` bits of each other are within
+    the block's own radius in at least one of these blocks.
     """
     edges = [BITS * k // blocks for k in range(blocks + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x).cast("long")
-    keys = []
-    for number, chosen in enumerate(combinations(masks, blocks - radius)):
-        mask = sum(chosen)
-        halves = [F.col(f"bits{p}").bitwiseAND(signed(mask >> 64 * p & (1 << 64) - 1)) for p in range(BITS // 64)]
-        keys.append(F.struct(F.lit(number).alias("t"), *[h.alias(f"k{p}") for p, h in enumerate(halves)]))
-    return F.explode(F.array(*keys))
+    each, more = divmod(radius, blocks)
+    found = [(list(range(a, b)), each if k <= more else each - 1) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    return [(places, near) for places, near in found if near >= 0]
+
+
+def _halves(value: int) -> list[int]:
+    """128 bits as two signed numbers."""
+    parts = [value >> 64 * p & (1 << 64) - 1 for p in range(BITS // 64)]
+    return [x - (1 << 64) if x >> 63 else x for x in parts]
 
 
 def close_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
@@ -101,12 +104,32 @@ def close_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int
 
     Both tables hold (bits0, bits1); other columns are ignored and equal fingerprints are
     one. Returns distinct (query0, query1, bits0, bits1, distance) rows, the query's own
-    fingerprint included when it is in the table. ``blocks`` must exceed ``radius``; more
-    blocks give more tables with longer keys.
+    fingerprint included when it is in the table. The table is looked up by each of
+    ``blocks`` blocks, and a query asks for all values near its own block: fewer blocks give
+    more values to ask for, more blocks give more fingerprints to compare.
     """
-    key = _tables(radius, blocks).alias("key")
-    table = fingerprints.select("bits0", "bits1").dropna().distinct().select("bits0", "bits1", key)
-    asked = queries.select("bits0", "bits1").dropna().distinct().select(F.col("bits0").alias("query0"), F.col("bits1").alias("query1"), key)
+    searched = _blocks(radius, blocks)
+    masks = [_halves(sum(1 << p for p in places)) for places, _ in searched]
+    asks = [
+        (k, *masks[k], *_halves(sum(1 << p for p in flipped)))
+        for k, (places, near) in enumerate(searched)
+        for n in range(near + 1)
+        for flipped in combinations(places, n)
+    ]
+    values = ", ".join(f"({k}, {', '.join(f'{x}L' for x in rest)})" for k, *rest in asks)
+    flips = queries.sparkSession.sql(f"select * from values {values} as flips(block, mask0, mask1, flip0, flip1)")
+    part = lambda bits, mask: F.col(bits).bitwiseAND(mask)
+
+    keys = [F.xxhash64(F.lit(k), part("bits0", F.lit(a).cast("long")), part("bits1", F.lit(b).cast("long"))) for k, (a, b) in enumerate(masks)]
+    table = fingerprints.select("bits0", "bits1").dropna().distinct().select("bits0", "bits1", F.explode(F.array(*keys)).alias("key"))
+    asked = queries.select(F.col("bits0").alias("query0"), F.col("bits1").alias("query1")).dropna().distinct().crossJoin(F.broadcast(flips))
+    wanted = [part(f"query{p}", F.col(f"mask{p}")).bitwiseXOR(F.col(f"flip{p}")) for p in range(BITS // 64)]
+    asked = asked.select("query0", "query1", "block", F.xxhash64("block", *wanted).alias("key"))
+
+    differ = [F.col(f"query{p}").bitwiseXOR(F.col(f"bits{p}")) for p in range(BITS // 64)]
+    within = lambda k: sum(F.bit_count(x.bitwiseAND(F.lit(m).cast("long"))) for x, m in zip(differ, masks[k])) <= searched[k][1]
+    # A pair that meets in several blocks counts in the first one.
+    first = F.coalesce(*[F.when(within(k), k) for k in range(len(searched))])
     apart = distance([F.col("query0"), F.col("query1")], [F.col("bits0"), F.col("bits1")])
-    pairs = asked.join(table, "key").select("query0", "query1", "bits0", "bits1", apart.alias("distance"))
-    return pairs.where(F.col("distance") <= radius).distinct()
+    pairs = asked.join(table, "key").where((apart <= radius) & (F.col("block") == first))
+    return pairs.select("query0", "query1", "bits0", "bits1", apart.alias("distance"))
