@@ -22,7 +22,7 @@ from wordmill.operators.shared_tables import SharedTables
 
 # Letters a-z and U+00C0 to U+00FF, in UTF-8.
 LETTERS = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")
-WORDS_PER_TASK = 50_000
+WORDS_PER_TASK = 20_000
 
 
 def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,7 +172,7 @@ def one_edit_neighbours(vocabulary: DataFrame, words_per_task: int = WORDS_PER_T
     rows = vocabulary.where("word <> ''").select("word", "n", F.explode(halves).alias("half")).select("word", "n", "half.*")
     text = F.when(F.col("backwards"), F.right("word", F.col("shared"))).otherwise(F.left("word", F.col("shared")))
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("backwards", "shared", text), F.lit(parts)))
-    return dealt.groupBy("part").applyInArrow(_pairs_of_part, "word string, near string, near_n long")
+    return dealt.repartition(parts, "part").groupBy("part").applyInArrow(_pairs_of_part, "word string, near string, near_n long")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
