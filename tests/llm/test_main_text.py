@@ -3,7 +3,9 @@
 import random
 from itertools import product
 
-from wordmill.llm.main_text import cheapest_labels, extract_text, main_text, page_texts
+import pytest
+
+from wordmill.llm.main_text import cheapest_labels, extract_text, main_text, page_blocks, page_texts
 
 LONG = "This sentence of the article is long enough to read like running text."
 PAGE = f"""<!doctype html><html><head><title>Title &amp; site</title><style>p{{}}</style>
@@ -61,3 +63,20 @@ def test_rows(spark, scratch_dir):
     pages.write.parquet(f"{scratch_dir}/pages.parquet")
     assert page_texts(spark, scratch_dir).columns == ["page_id", "url", "text", "n_chars"]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-comments", "tag-search", "with-footer", "share-count-3"])
+@pytest.mark.parametrize("tag", ["article", "div", "main"])
+def test_layout_names_keep_the_article(name, tag):
+    text = "This sentence is long enough to be read as a part of the article."
+    comments = f"<section class='comments'><article class='comment'>{'A reader says something here. ' * 3}</article></section>"
+    page = f"<body class='{name}'><nav>Home</nav><{tag} class='{name}'><p>{text}</p><p>{text * 5}</p></{tag}>{comments}<footer>Contact</footer>"
+    assert main_text(page) == f"{text}\n{text * 5}"
+
+
+def test_neighbours_settle_unclear_blocks():
+    """A short heading reads like boilerplate alone; the cut keeps it with the text around it."""
+    text = "This sentence is long enough to be read as a part of the article."
+    page = f"<div><p>{text}</p><h2>Next steps</h2><p>{text}</p></div><div><a href='/'>Next steps</a></div>"
+    assert [score > 0 for _, score, _ in page_blocks(page)] == [True, False, True, False]
+    assert main_text(page) == f"{text}\nNext steps\n{text}"

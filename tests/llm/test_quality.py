@@ -48,6 +48,16 @@ def test_held_out_accuracy(spark):
     assert by_id[2000].toxic > by_id[2001].toxic
 
 
+def test_columns_come_through(spark):
+    docs, labels = corpus(60)
+    names = ["_host", "_path", "_n", "given", "text0", "_evidence_toxic"]
+    rows = [(*d[:3], *names) for d in docs]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    got = judge_documents(frame, spark.createDataFrame(labels, LABELS))
+    assert got.columns == [*frame.columns, "low_quality", "toxic", "rejected"]
+    assert sorted(got.select(frame.columns).collect()) == sorted(frame.collect())
+
+
 def test_query_and_empty_tables(spark, scratch_dir):
     docs, labels = corpus(80)
     frame, known = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)

@@ -51,6 +51,18 @@ def test_empty_table_and_query(spark, scratch_dir):
     assert documents_without_site_lines(spark, scratch_dir).count() == len(pages())
 
 
+def test_menus_longer_than_their_pages(spark):
+    """Every page has the same twelve menu lines and one sentence of its own."""
+    rng = random.Random(8)
+    menu = [f"menu entry {k} of our large shop" for k in range(12)]
+    own = [" ".join(f"w{rng.randrange(3000)}" for _ in range(9)) for _ in range(200)]
+    rows = [(i, "\n".join([*menu[:6], text, *menu[6:]]), "host", "h", "p", ["l"], 1.5) for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _host string, host string, lines array<string>, _kept double")
+    got = drop_site_lines(docs).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(own))
+    assert all((r._host, r.host, r.lines, r._kept, r.lines_removed) == ("h", "p", ["l"], 1.5, 12) for r in got)
+
+
 def test_copies_of_an_article_keep_their_text(spark):
     """A third of a host's pages are copies, another one near copies that differ in a few words."""
     rng = random.Random(5)

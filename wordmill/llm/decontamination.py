@@ -25,6 +25,7 @@ WINDOW = 10
 # every block meets every document, so the number of items has no limit.
 BLOCK_CHARS = 4_000_000
 BLOCKS_IN_A_ROW = 3
+SLICE_BYTES = 512 << 10
 
 
 class RareKeys:
@@ -99,7 +100,7 @@ def _count_words(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, keys, total = WordHasher(ALPHANUMERIC), RareKeys(vocabulary), np.zeros(len(vocabulary), np.int64)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             _, key = keys.find(hasher.words(*utf8_buffer(batch.column("text")))[0])
             total += np.bincount(key, minlength=len(total))
         used = np.flatnonzero(total)
@@ -118,7 +119,7 @@ def _search_block(rows: DataFrame, windows: ItemWindows, ids: np.ndarray) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, ids = shared.value
         hasher = WordHasher(ALPHANUMERIC)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
             start, length, item = windows.search(hashes, first)
             edges = np.zeros(len(hashes) + 1, np.int64)

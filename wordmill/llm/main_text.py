@@ -51,28 +51,71 @@ AGAINST_CONTENT = frozenset(
 )
 NEXT_TO = 0.4
 SAME_PARENT = 0.8
+# Shares of a page's text from which on an article element, or any element of a page without
+# one, is taken for the frame of the main text.
+ARTICLE_SHARE = 0.25
+FRAME_SHARE = 0.7
+
+
+@dataclass
+class Element:
+    """An element with block layout, and what it says about its text as log odds for content."""
+
+    parent: int
+    tag: str
+    by_tag: float
+    by_name: float
+    article: int  # the nearest article around its text, 0 if none
+    size: int = 0
 
 
 @dataclass
 class Block:
     """A run of text between the edges of block elements."""
 
-    place: float
+    element: int
     parent: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def score(self, text: str) -> float:
-        """Log odds for content: above 0 it costs more to call the block boilerplate."""
+        """Log odds for content from how the text reads."""
         words = text.count(" ") + 1
         reads = 1.5 if words >= 10 else -0.5 if words < 4 else 0.3
         ends = 1.0 if text[-1] in ".!?:;\"'”»…" else -0.5
-        return self.place + reads + ends - 4.0 * min(self.linked / len(text), 1.0)
+        return reads + ends - 4.0 * min(self.linked / len(text), 1.0)
+
+
+def _frames(elements: list[Element]) -> set[int]:
+    """The elements around the main text. Names such as ``has-sidebar`` describe their layout
+    and say nothing against the text."""
+    own = [0] * len(elements)
+    whole = [e.size for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        own[elements[i].article] += elements[i].size
+        whole[elements[i].parent] += whole[i]
+    article = max(range(1, len(own)), key=own.__getitem__, default=0)
+    if article and own[article] >= ARTICLE_SHARE * whole[0]:
+        found = set()
+        while article:
+            found.add(article)
+            article = elements[article].parent
+        return found
+    return {i for i, size in enumerate(whole) if size >= FRAME_SHARE * whole[0]}
+
+
+def _places(elements: list[Element]) -> list[float]:
+    """The log odds that each element's text gets from all elements around it."""
+    frames, out = _frames(elements), [0.0] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        by_name = max(element.by_name, 0.0) if i in frames else element.by_name
+        out[i] = out[element.parent] + element.by_tag + by_name
+    return out
 
 
-def _place(tag: str, attributes: str, inside_article: bool) -> float:
-    """What one element adds to the log odds of its text."""
-    score = TAG_SCORES.get(tag, 0.0)
+def _scores(tag: str, attributes: str, inside_article: bool) -> tuple[float, float]:
+    """What an element's tag, and whether it is hidden, and its names say about its text."""
+    score, by_name = TAG_SCORES.get(tag, 0.0), 0.0
     if tag == "header" and not inside_article:
         score = -7.0
     if attributes and tag not in ("html", "body"):
@@ -83,26 +126,29 @@ def _place(tag: str, attributes: str, inside_article: bool) -> float:
             elif name in ("class", "id", "role"):
                 names = set(WORD.findall(value))
                 if names & AGAINST_CONTENT:
-                    score -= 7.0
+                    by_name -= 7.0
                 elif names & FOR_CONTENT:
-                    score += 1.5
-    return score
+                    by_name += 1.5
+    return score, by_name
 
 
 def page_blocks(html: str) -> list[tuple[str, float, int]]:
-    """(text, score, parent) of every block with text, in page order."""
-    out: list[tuple[str, float, int]] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, place, number
-    number, links, at = 0, 0, 0
-    block = Block(0.0, 0)
+    """(text, score, parent) of every block with text, in page order. The score is the log odds
+    for content: above 0 it costs more to call the block boilerplate."""
+    out: list[tuple[str, float, Block]] = []
+    elements = [Element(0, "", 0.0, 0.0, 0)]
+    stack = [0]
+    links, at = 0, 0
+    block = Block(0, 0)
 
     def flush() -> None:
         nonlocal block
         text = " ".join("".join(block.parts).split())
         if text:
-            out.append((text, block.score(text), block.parent))
-        tag, place, own = stack[-1]
-        block = Block(place, stack[-2][2] if tag in LEAVES else own)
+            out.append((text, block.score(text), block))
+            elements[block.element].size += len(text)
+        own = stack[-1]
+        block = Block(own, stack[-2] if elements[own].tag in LEAVES else own)
 
     def read(piece: str) -> None:
         if piece:
@@ -126,22 +172,24 @@ def page_blocks(html: str) -> list[tuple[str, float, int]]:
             continue
         if tag in BLOCKS:
             if token["close"]:
-                depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
+                depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0)
                 if depth:
                     del stack[depth:]
                 flush()
                 continue
             # A new block ends an open paragraph, and an item ends the one before it.
-            while stack[-1][0] == "p" or stack[-1][0] == tag and tag in LEAVES:
+            while (open_tag := elements[stack[-1]].tag) == "p" or open_tag == tag and tag in LEAVES:
                 stack.pop()
             if tag != "hr":
-                number += 1
-                inside = any(s[0] in ("article", "main") for s in stack)
-                stack.append((tag, stack[-1][1] + _place(tag, token["attributes"], inside), number))
+                article = elements[stack[-1]].article
+                scores = _scores(tag, token["attributes"], article > 0)
+                elements.append(Element(stack[-1], tag, *scores, len(elements) if tag in ("article", "main") else article))
+                stack.append(len(elements) - 1)
             flush()
     read(html[at:])
     flush()
-    return out
+    places = _places(elements)
+    return [(text, score + places[block.element], block.parent) for text, score, block in out]
 
 
 def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -28,6 +28,8 @@ PERCENT = 75
 BANDS = 32
 BAND_VALUES = 4
 BLOCK = 512  # documents
+# Workers keep the memory they once took, so texts are read in small slices.
+SLICE_BYTES = 512 << 10
 BROADCAST_IDS = 2_000_000  # 8 bytes each
 
 
@@ -51,7 +53,7 @@ def set_sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SPACED)
         functions = random_words(BANDS * BAND_VALUES // 2, 5) | np.uint64(1)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", SLICE_BYTES):
             hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
             sets = [shingle_set(hashes[a:b], words) for a, b in zip(first, first[1:])]
             n = np.array([len(s) for s in sets], np.int64)
@@ -78,7 +80,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SPACED)
         last: tuple[int | None, np.ndarray | None] = (None, None)
-        for batch in sliced(sliced(batches, "text"), "other"):
+        for batch in sliced(sliced(batches, "text", SLICE_BYTES), "other", SLICE_BYTES):
             words_x, words_y = (hasher.words(*utf8_buffer(batch.column(c))) for c in ("text", "other"))
             keep = np.zeros(batch.num_rows, bool)
             for i, x in enumerate(batch.column("x").to_pylist()):
@@ -135,7 +137,7 @@ def links_in_families(families: DataFrame, texts: DataFrame, words: int = WORDS,
     def run(group: pa.Table) -> pa.Table:
         hasher = WordHasher(SPACED)
         ids, sets = group.column("id").to_numpy(), []
-        for batch in sliced(group.to_batches(), "text"):
+        for batch in sliced(group.to_batches(), "text", SLICE_BYTES):
             hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
             sets += [shingle_set(hashes[a:b], words) for a, b in zip(first, first[1:])]
         found = np.array(links_within(sets, percent), np.int64).reshape(-1, 2)

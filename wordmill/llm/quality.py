@@ -29,6 +29,7 @@ MAX_STEMS = 400
 STEM_BYTES = 6
 LEAST_Z = 5.0
 BROADCAST_SITES = 200_000
+SLICE_BYTES = 512 << 10
 
 
 def _stems(hasher: WordHasher, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +155,7 @@ def with_evidence(docs: DataFrame, classifier: Classifier, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ALPHANUMERIC)
-        for batch in sliced(batches, text_col):
+        for batch in sliced(batches, text_col, SLICE_BYTES):
             found = shared.value.evidence(hasher, batch.column(text_col))
             yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(e) for e in found.T]], [*batch.schema.names, *names])
 
@@ -232,7 +233,10 @@ def judge_documents(
     base = dict(zip(FAULTS, np.log((faults.sum(axis=0) + 0.5) / (len(faults) - faults.sum(axis=0) + 0.5))))
 
     address = F.regexp_replace(F.coalesce(F.col(site_col), F.lit("")), r"^\w+://", "")
-    seen = with_evidence(docs, classifier, text_col).select("*", F.split(address, "/")[0].alias("_host"), F.coalesce(F.get(F.split(address, "[/?#]"), F.lit(1)), F.lit("")).alias("_path"))
+    # The given columns travel as one, so that their names cannot meet those used here.
+    given = F.struct(*[c for c in docs.columns if c != text_col]).alias("given")
+    rows = docs.select(given, F.col(text_col).alias("text"), F.split(address, "/")[0].alias("_host"), F.coalesce(F.get(F.split(address, "[/?#]"), F.lit(1)), F.lit("")).alias("_path"))
+    seen = with_evidence(rows, classifier)
     alone = {f: _sigmoid(F.col(f"_evidence_{f}") + F.lit(float(base[f]))) for f in FAULTS}
     rates = site_rates(seen.select("_host", "_path", *[alone[f].alias(f) for f in FAULTS]), tables)
     side = F.broadcast(rates) if rates.count() <= BROADCAST_SITES else rates.hint("shuffle_hash")
@@ -244,7 +248,7 @@ def judge_documents(
         prior = (others + F.col(f"_k_{f}") * F.col(f"_host_{f}")) / (F.col("_n") - 1 + F.col(f"_k_{f}"))
         prior = F.least(F.greatest(prior, F.lit(1e-6)), F.lit(1 - 1e-6))
         out.append(_sigmoid(F.col(f"_evidence_{f}") + F.log(prior / (1 - prior))).alias(f))
-    judged = judged.select(*docs.columns, *out)
+    judged = judged.select(*[F.col("text").alias(c) if c == text_col else F.col("given")[c].alias(c) for c in docs.columns], *out)
     return judged.withColumn("rejected", F.greatest(*FAULTS) > 0.5)
 
 

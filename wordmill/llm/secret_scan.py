@@ -86,8 +86,7 @@ class Describer:
         return total, longest
 
     def describe(self, value: str, before: str, after: str, path: str) -> list[float]:
-        text, low = value[:200], value[:200].lower()
-        n = len(text)
+        text, low, n = value, value.lower(), len(value)
         kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in text]
         shares = [text.count(c) / n for c in set(text)]
         total, longest = self.covered(low)
@@ -149,12 +148,13 @@ def find_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc_i
     return rows.mapInArrow(run, f"id {kind}, start long, value string, features array<double>").withColumnRenamed("id", id_col)
 
 
-def train_filter(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
+def train_filter(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel | None:
     """A random forest from labelled findings.
 
     ``labelled`` has (text, source, value, secret): a finding's surroundings, the path of
     its document, the string in question and whether it is a credential. Rows whose value
-    is no candidate in their text, or that hold a null, teach nothing.
+    is no candidate in their text, or that hold a null, teach nothing; with no other rows
+    there is no model.
     """
     rows = labelled.select(F.struct("value", F.col("secret").cast("double").alias("secret")).alias("label"), "text", "source").dropna()
     known = find_candidates(rows, dictionary, "label").where("label.value = value and label.secret is not null")
@@ -163,20 +163,24 @@ def train_filter(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
     # Training reads its rows once for each level of the trees.
     known = known.select(F.col("label.secret").alias("secret"), *columns)
     known = SharedTables(labelled.sparkSession).store("labelled", known)
+    if known.isEmpty():
+        return None
     table = assembler.transform(known)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=1)
     return PipelineModel([assembler, forest.fit(table)])
 
 
-def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, least: float = 0.5, id_col: str = "doc_id") -> DataFrame:
+def scan_secrets(docs: DataFrame, model: PipelineModel | None, dictionary: DataFrame, least: float = 0.5, id_col: str = "doc_id") -> DataFrame:
     """(id_col, start, length, value, probability) of every credential found in ``docs``.
 
     ``start`` counts characters from 0. A document may give several rows or none; a null or
     empty text gives none, and repeated rows repeat their findings. Other columns than
-    id, text and source are ignored.
+    id, text and source are ignored. Without a model every candidate is as likely as not.
     """
     found = find_candidates(docs, dictionary, id_col)
     columns = [F.col("features")[i].alias(name) for i, name in enumerate(FEATURES)]
-    judged = model.transform(found.select(F.col(id_col).alias("_id"), "start", "value", *columns))
-    chance = vector_to_array("probability")[1]
+    judged = found.select(F.col(id_col).alias("_id"), "start", "value", *columns)
+    chance = F.lit(0.5)
+    if model:
+        judged, chance = model.transform(judged), vector_to_array("probability")[1]
     return judged.select(F.col("_id").alias(id_col), "start", F.length("value").alias("length"), "value", chance.alias("probability")).where(F.col("probability") >= least)

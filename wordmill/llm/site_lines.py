@@ -2,99 +2,167 @@
 
 Menus, slogans and notices stand on a large share of a site's pages, and article lines
 do not. For every host, the number of pages that hold a line is divided by the host's
-number of pages, and lines above a ratio are taken out of that host's pages. Copies of one
-page count as a single page.
+number of pages, and lines above a ratio are taken out of that host's pages.
+
+An article that a host stores very often would pass that ratio too. Pages therefore only
+count as evidence if they have text of their own: some of what remains without the frequent
+lines must not be a slightly changed version of such a line. Copies have none, however many
+there are, while a page of twenty menu lines and one sentence has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.batches import sliced, utf8_buffer
-from wordmill.llm.words import SPACED, WordHasher, shingle_set
+from wordmill.llm.words import SPACED, WordHasher, mix, random_words, runs
 from wordmill.operators.shared_tables import SharedTables
 from wordmill.plans.tables import table
-from wordmill.session import checkpoint_dir
 
-BROADCAST_LINES = 200_000  # about 20 bytes each
-WORDS = 5  # in a shingle
-SKETCH = 32  # shingles that stand for a page
-OWN_SHARE = 0.25  # of its shingles, which a near copy may have to itself
-EDGES = r"^[\s\x{A0}]+|[\s\x{A0}]+$"
+BROADCAST_LINES = 200_000  # about 50 bytes each
+SLICE_BYTES = 512 << 10
+EDGES = " \t\n\v\f\r\xa0"
+WORDS = 3  # in a shingle of a line
+SKETCH = 6  # least shingles under different hashes; changed lines keep some of them
+LINES = "array<struct<key: binary, sketch: array<long>>>"
 
 
-def _key(line: Column) -> Column:
-    """128 bits that stand for a line without its outer white space; null for a blank line."""
-    text = F.regexp_replace(line, EDGES, "")
-    return F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
+def _key(line: str) -> bytes:
+    return blake2b(line.encode(), digest_size=16).digest()
 
 
-def page_contents(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """(page, host, lines, sketch) for each row with a host: a number for the row, the keys of
-    its distinct lines, and the least hashes of its word shingles. Texts without words share
-    one sketch."""
+class LineSketcher:
+    """Signs lines so that versions which differ in a few words share a value."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SPACED)
-        for batch in sliced(batches, "text"):
-            hashes, first = hasher.words(*utf8_buffer(batch.column("text")))
-            parts = [shingle_set(hashes[a:b], WORDS)[:SKETCH] if b > a else np.zeros(1, np.uint64) for a, b in zip(first, first[1:])]
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            sketch = pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page", "host", "lines")), sketch], ["page", "host", "lines", "sketch"])
-
-    keys = F.array_compact(F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _key)))
-    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host is not null")
-    rows = pages.select(F.monotonically_increasing_id().alias("page"), "host", "text", keys.alias("lines"))
-    kind = rows.schema["host"].dataType.simpleString()
-    return rows.mapInArrow(run, f"page long, host {kind}, lines array<struct<a: long, b: long>>, sketch array<long>")
-
-
-def copied_pages(pages: DataFrame, tables: SharedTables) -> DataFrame:
-    """(page, copies) of every page whose content stands on several pages of its host.
-
-    All but a quarter of a page's shingles stand on ``copies`` pages at least. Shared menus do
-    not make a copy as long as more than that quarter is the page's own text.
-    """
-    parts = pages.select("page", F.explode("sketch").alias("part"), "host").select("page", F.xxhash64("host", "part").alias("part"))
-    counts = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Stored, so that the join is dealt anew and a part of very many pages can be split.
-    met = parts.join(tables.store("parts", counts), "part", "left").groupBy("page")
-    seen = met.agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
-    return seen.select("page", F.get("n", F.floor(F.size("n") * OWN_SHARE).cast("int")).alias("copies")).where("copies > 1")
+    def __init__(self) -> None:
+        self.hasher = WordHasher(SPACED)
+        self.factors = random_words(SKETCH, 23) | np.uint64(1)
 
+    def sketches(self, lines: list[str]) -> np.ndarray:
+        """A row of SKETCH values for each line; a line of few words only equals itself."""
+        raw, offsets = utf8_buffer(pa.array(lines, pa.string()))
+        hashes, first = self.hasher.words(raw, offsets)
+        size = np.diff(first)
+        # Shingles that reach into the next line belong to none.
+        parts = runs(hashes, WORDS)
+        out = np.zeros((len(lines), SKETCH), np.uint64)
+        long = np.flatnonzero(size >= WORDS)
+        if len(long):
+            line = np.repeat(np.arange(len(lines)), size)[: len(parts)]
+            inside = np.arange(len(parts)) + WORDS <= first[1:][line]
+            parts, line = parts[inside], line[inside]
+            begins = np.searchsorted(line, long)
+            for k, factor in enumerate(self.factors):
+                out[long, k] = np.minimum.reduceat(mix(parts * factor), begins)
+        for k in np.flatnonzero(size < WORDS):
+            out[k] = np.frombuffer(blake2b(lines[k].encode(), digest_size=8 * SKETCH).digest(), np.uint64)
+        return out.view(np.int64)
 
-def boilerplate_lines(
-    docs: DataFrame, ratio: float, min_pages: int, host_col: str = "source", text_col: str = "text"
-) -> DataFrame:
-    """Lines on more than ``ratio`` of a host's pages and on ``min_pages`` pages at least.
 
-    Returns (host, a, b, pages, host_pages), with ``a`` and ``b`` the line's key. A line
-    counts once for each page, and copies of a page, near copies too, count as one page
-    together: an article does not become boilerplate by being stored often. Blank lines and
-    pages without a host count nowhere. As the shares of one host sum to its average number
-    of lines, it has at most that average divided by ``ratio`` such lines, however many pages
+def page_lines(text: str | None) -> set[str]:
+    """The distinct lines of a text without outer white space and without blank ones."""
+    found = {line.strip(EDGES) for line in text.split("\n")} if text else set()
+    found.discard("")
+    return found
+
+
+def _counts_batch(counts: Counter, sketcher: LineSketcher) -> pa.RecordBatch:
+    """Rows (host, key, sketch, n) of counted (host, line) pairs; line '' stands for all pages."""
+    lines = [line for _, line in counts]
+    sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketcher.sketches(lines).ravel()), SKETCH).cast(pa.list_(pa.int64()))
+    columns = [pa.array([host for host, _ in counts], pa.string()), pa.array([_key(line) if line else b"" for line in lines], pa.binary()), sketch, pa.array(list(counts.values()), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["host", "key", "sketch", "n"])
+
+
+def _counted(pages: DataFrame, evidence: Callable[[Iterator[pa.RecordBatch]], Iterator[Counter]]) -> DataFrame:
+    """(host, key, sketch, n) sums of the counts that ``evidence`` makes of each slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketcher = LineSketcher()
+        for counts in evidence(batches):
+            if counts:
+                yield _counts_batch(counts, sketcher)
+
+    rows = pages.mapInArrow(run, "host string, key binary, sketch array<long>, n long")
+    return rows.groupBy("host", "key").agg(F.sum("n").alias("n"), F.first("sketch").alias("sketch"))
+
+
+def _all_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter]:
+    for batch in sliced(batches, "text", SLICE_BYTES):
+        counts: Counter = Counter()
+        for host, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist()):
+            counts[host, ""] += 1
+            counts.update((host, line) for line in page_lines(text))
+        yield counts
+
+
+class HostLines(dict):
+    """Per host the keys of its lines and all their sketch values, read from the first row of
+    the host that a slice of a task has."""
+
+    def read(self, host: str, lines: pa.Scalar) -> tuple[frozenset[bytes], frozenset[int]]:
+        if host not in self:
+            given = lines.as_py() or []
+            self[host] = frozenset(x["key"] for x in given), frozenset(v for x in given for v in x["sketch"])
+        return self[host]
+
+
+def _pages_with_own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter]:
+    """Counts of the frequent lines on pages that have text besides these and their versions."""
+    sketcher = LineSketcher()
+    for batch in sliced(batches, "text", SLICE_BYTES):
+        counts, known = Counter(), HostLines()
+        pages, rest = [], []
+        for i, (host, text) in enumerate(zip(batch.column("host").to_pylist(), batch.column("text").to_pylist())):
+            keys, _ = known.read(host, batch.column("lines")[i])
+            found = page_lines(text)
+            frequent = {line for line in found if _key(line) in keys}
+            pages.append((host, frequent, len(found) - len(frequent)))
+            rest += found - frequent
+        sketches = iter(sketcher.sketches(rest).tolist())
+        for host, frequent, others in pages:
+            versions = sum(not known[host][1].isdisjoint(next(sketches)) for _ in range(others))
+            if others > 2 * versions or not frequent:
+                counts[host, ""] += 1
+                counts.update((host, line) for line in frequent)
+        yield counts
+
+
+def _above(counts: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """(host, lines): lines on more than ``ratio`` of the counted pages and on ``min_pages``."""
+    totals = counts.where(F.length("key") == 0).select("host", F.col("n").alias("total"))
+    above = counts.where((F.length("key") > 0) & (F.col("n") >= min_pages)).join(totals, "host").where(F.col("n") > ratio * F.col("total"))
+    return above.groupBy("host").agg(F.collect_list(F.struct("key", "sketch")).alias("lines"))
+
+
+def _beside(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with their host's lines. Texts need not move while the table of lines
+    is small; beyond that both sides are shuffled by host, and adaptive execution splits the
+    pages of a host that is too large."""
+    count = lines.agg(F.sum(F.size("lines"))).first()[0] or 0
+    return rows.join(F.broadcast(lines) if count <= BROADCAST_LINES else lines.hint("shuffle_hash"), "host", how)
+
+
+def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """(host, lines) for (host, text) pages: each host's boilerplate, as keys and sketches.
+
+    A line counts once for each page. As the shares of one host sum to its average number of
+    lines, it has at most that average divided by ``ratio`` such lines, however many pages
     it has.
     """
-    tables = SharedTables(docs.sparkSession)
-    pages = tables.store("pages", page_contents(docs, host_col, text_col))
-    copies = tables.store("copies", copied_pages(pages, tables))
-    weighed = pages.select("page", "host", "lines").join(copies, "page", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
-    # Shares of copies add up to whole pages only after rounding.
-    total = F.round(F.sum("weight"), 6)
-    totals = weighed.groupBy("host").agg(total.alias("host_pages"))
-    counts = (
-        weighed.select("host", "weight", F.explode("lines").alias("key"))
-        .groupBy("host", "key.a", "key.b")
-        .agg(total.alias("pages"))
-        .where(F.col("pages") >= min_pages)
-    )
-    return counts.join(totals, "host").where(F.col("pages") > ratio * F.col("host_pages"))
+    tables = SharedTables(pages.sparkSession)
+    pages = pages.where("host is not null")
+    frequent = tables.store("frequent", _above(tables.store("counts", _counted(pages, _all_pages)), ratio, min_pages))
+    evidence = tables.store("evidence", _counted(_beside(pages, frequent, "inner"), _pages_with_own_text))
+    tables.drop("counts")
+    return tables.store("boilerplate", _above(evidence, ratio, min_pages))
 
 
 def drop_site_lines(
@@ -103,37 +171,36 @@ def drop_site_lines(
     """``docs`` without the boilerplate lines of each host, and how many each text lost.
 
     Returns the columns of ``docs`` with the cleaned ``text_col``, and ``lines_removed``
-    (which takes the place of a column of that name).
-    Every row stays, repeated rows too; a text of boilerplate alone becomes empty, a null
-    text stays null, and rows without a host keep their text. Lines are compared without
-    outer white space and split at line feeds.
+    (which takes the place of a column of that name). A line is boilerplate if it stands on
+    ``min_pages`` pages of the host and on more than ``ratio`` of them, both among all pages
+    and among those with text of their own. Every row stays, repeated rows too; a text of
+    boilerplate alone becomes empty, a null text stays null, and rows without a host keep
+    their text. Lines are compared without outer white space and split at line feeds.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    lines = (
-        boilerplate_lines(docs, ratio, min_pages, host_col, text_col)
-        .groupBy(F.col("host").alias("_host"))
-        .agg(F.collect_list(F.struct("a", "b")).alias("_lines"))
-        .checkpoint()
-    )
-    # The text need not move while the table of lines is small; beyond that both sides are
-    # shuffled by host, and adaptive execution splits the pages of a host that is too large.
-    count = lines.agg(F.sum(F.size("_lines"))).first()[0] or 0
-    side = F.broadcast(lines) if count <= BROADCAST_LINES else lines.hint("shuffle_hash")
-    found = docs.join(side, F.col(host_col) == F.col("_host"), "left")
-    drop = lambda line: F.coalesce(F.array_contains("_lines", _key(line)), F.lit(False))
-    parts = F.split(F.col(text_col), "\n")
-    kept = F.filter(parts, lambda line: ~drop(line))
-    removes = F.col("_lines").isNotNull() & F.col(text_col).isNotNull()
-    found = found.withColumn("_kept", F.when(removes, kept))
-    return found.select(
-        *[
-            F.when(removes, F.concat_ws("\n", "_kept")).otherwise(F.col(c)).alias(c) if c == text_col else found[c]
-            for c in docs.columns
-            if c != "lines_removed"
-        ],
-        F.when(removes, F.size(parts) - F.size("_kept")).otherwise(0).cast("int").alias("lines_removed"),
-    )
+    host = F.col(host_col).cast("string").alias("host")
+    lines = boilerplate_lines(docs.select(host, F.col(text_col).alias("text")), ratio, min_pages)
+    others = [c for c in docs.columns if c not in (text_col, "lines_removed")]
+    rows = docs.select(F.struct(*others).alias("row"), host, F.col(text_col).alias("text"))
+    rows = _beside(rows, lines, "left").select("row", "host", "text", "lines")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            known = HostLines()
+            texts, removed = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int32)
+            for i, host in enumerate(batch.column("host").to_pylist()):
+                if host is None or not texts[i]:
+                    continue
+                keys, _ = known.read(host, batch.column("lines")[i])
+                if keys:
+                    parts = texts[i].split("\n")
+                    kept = [p for p in parts if _key(p.strip(EDGES)) not in keys]
+                    removed[i] = len(parts) - len(kept)
+                    texts[i] = "\n".join(kept)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed)], ["row", "text", "lines_removed"])
+
+    cleaned = rows.mapInArrow(clean, rows.select("row", "text", F.lit(0).alias("lines_removed")).schema)
+    columns = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"]
+    return cleaned.select(*columns, "lines_removed")
 
 
 def documents_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
