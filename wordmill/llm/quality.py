@@ -104,25 +104,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_classifier(texts: list[str | None], faults: np.ndarray) -> Classifier:
+def fit_classifier(texts: pa.ChunkedArray, faults: np.ndarray) -> Classifier:
     """Learn from labelled texts; ``faults`` has a column of 0 and 1 for each fault.
 
     A fault that no text (or every text) has gets no evidence at all.
     """
     hasher = WordHasher(ALPHANUMERIC)
     parts, shapes = [], []
-    for at in range(0, len(texts), 500):
-        raw, offsets = utf8_buffer(pa.array(texts[at : at + 500], pa.string()))
+    for at in range(0, len(texts), 250):
+        raw, offsets = utf8_buffer(pa.array(texts.slice(at, 250).to_pylist(), pa.string()))
         row, code, words = _stems(hasher, raw, offsets)
         shapes.append(_shapes(raw, offsets, row, words))
         order = np.lexsort((code, row))
         row, code = row[order], code[order]
         heads = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])])) if len(row) else row
-        parts.append((row[heads] + at, code[heads], np.log1p(np.diff(np.append(heads, len(row))))))
+        parts.append(((row[heads] + at).astype(np.int32), code[heads], np.log1p(np.diff(np.append(heads, len(row)))).astype(np.float32)))
     row, code, n = (np.concatenate(p) for p in zip(*parts))
     del parts
     stems = np.unique(code)
-    which = np.searchsorted(stems, code)
+    which = np.searchsorted(stems, code).astype(np.int32)
+    del code
     total, squares = np.bincount(which, n), np.bincount(which, n * n)
     chosen = np.zeros(0, np.int64)
     for y in faults.T:
@@ -229,7 +230,8 @@ def judge_documents(
     faults = np.stack([1 - sample.column("quality").to_numpy(), sample.column("toxic").to_numpy()], axis=1).astype(float)
     if not len(faults):
         return docs.select("*", *[F.lit(0.0).alias(f) for f in FAULTS], F.lit(False).alias("rejected"))
-    classifier = fit_classifier(sample.column("text").to_pylist(), faults)
+    classifier = fit_classifier(sample.column("text"), faults)
+    del sample
     base = dict(zip(FAULTS, np.log((faults.sum(axis=0) + 0.5) / (len(faults) - faults.sum(axis=0) + 0.5))))
 
     address = F.regexp_replace(F.coalesce(F.col(site_col), F.lit("")), r"^\w+://", "")
