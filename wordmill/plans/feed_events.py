@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +36,12 @@ def coordinated_posts(lines: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
         field("line", "|", 2).alias("user"),
         F.struct(F.xxhash64(field("line", "|", 10)).alias("x"), F.xxhash64(F.lit(7), field("line", "|", 10)).alias("y"), field("line", "|", 10).isNotNull().alias("known")).alias("text"),
     )
-    posts = posts.where("at is not null and user is not null and text.known").distinct()
+    # Stored, as a filter on the time would otherwise read every time twice.
+    tables = SharedTables(lines.sparkSession)
+    posts = tables.store("posts", posts.distinct()).where("at is not null and user is not null and text.known")
     moments = posts.groupBy("text", "user", "at").agg(F.count(F.lit(1)).alias("n"))
     spans = moments.groupBy("text", "user", F.floor(F.col("at") / seconds).alias("span")).agg(F.collect_list(F.struct("at", "n")).alias("posts"))
-    spans = SharedTables(lines.sparkSession).store("spans", spans)
+    spans = tables.store("spans", spans)
 
     a = spans.select(F.col("user").alias("user_a"), "text", "span", F.col("posts").alias("posts_a"))
     near = F.explode(F.array(*[F.col("span") + k for k in (-1, 0, 1)])).alias("span")
@@ -63,36 +69,38 @@ def bursts(lines: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     a run goes on as long as that is better than starting anew. Only hours in which the word
     occurs are kept, and running totals of all tweets stand for those between.
     """
-    tw = tweets(lines).where("created_at is not null").select(utc_hour("created_at").alias("hour"), F.array_distinct(tokens("text")).alias("words"))
     tables = SharedTables(lines.sparkSession)
+    tw = tweets(lines).select(utc_hour("created_at").alias("hour"), F.array_distinct(tokens("text")).alias("words"))
+    tw = tables.store("words", tw).where("hour is not null")
     hourly = tw.groupBy("hour").agg(F.count(F.lit(1)).alias("d"))
     # One row for each hour of the feed.
     upto = F.sum("d").over(Window.orderBy("hour"))
     hours = tables.store("hours", hourly.select("hour", (upto - F.col("d")).alias("before"), upto.alias("upto")))
     total = hours.agg(F.max("upto")).first()[0] or 1
     counts = tw.select("hour", F.explode("words").alias("word")).groupBy("word", "hour").agg(F.count(F.lit(1)).alias("r"))
-    series = counts.join(hours, "hour").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("hour", "r", "before", "upto"))).alias("series"), F.sum("r").alias("all"))
-
-    expected = lambda run: F.col("all") * (run["upto"] - run["before"]) / F.lit(float(total))
-    gain = lambda run: run["r"] * F.log(F.lit(2.0)) - expected(run)
-    run = lambda first, last, r, before, upto: F.struct(first.alias("first"), last.alias("last"), r.alias("r"), before.alias("before"), upto.alias("upto"))
-    alone = lambda x: run(x["hour"], x["hour"], x["r"], x["before"], x["upto"])
-    longer = lambda now, x: run(now["first"], x["hour"], now["r"] + x["r"], now["before"], x["upto"])
-    length = lambda x: F.unix_timestamp(x["last"]) - F.unix_timestamp(x["first"])
-
-    def runs(found, x):
-        """The best run that ends in each hour, in turn."""
-        on = longer(F.element_at(found, -1), x)
-        return F.concat(found, F.array(F.when(gain(on) > gain(alone(x)) + TIE, on).otherwise(alone(x))))
-
-    def better(best, x):
-        more = gain(x) - gain(best)
-        return F.when((more > TIE) | ((more >= -TIE) & (length(x) < length(best))), x).otherwise(best)
-
-    head, rest = F.col("series")[0], F.slice("series", 2, F.greatest(F.size("series") - 1, F.lit(0)))
-    ends = series.select("word", "all", F.aggregate(rest, F.array(alone(head)), runs).alias("runs"))
-    best = ends.select("word", "all", F.aggregate("runs", F.col("runs")[0], better).alias("run"))
-    return best.select("word", F.col("run.first").alias("first_hour"), F.col("run.last").alias("last_hour"), F.col("run.r").alias("tweets"), expected(F.col("run")).alias("expected"), gain(F.col("run")).alias("score")).where(F.col("score") >= least)
+    series = counts.join(hours, "hour").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("hour", "r", "before", "upto"))).alias("s"), F.sum("r").alias("all"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for word, hour, r, before, upto, every in batch.itertuples(index=False):
+                rate, now, best = every / total, None, None
+                for at, n, low, high in zip(hour.tolist(), r.tolist(), before.tolist(), upto.tolist()):
+                    alone = n * math.log(2) - rate * (high - low)
+                    if now:
+                        longer = (now[1] + n) * math.log(2) - rate * (high - now[2])
+                    now = (now[0], now[1] + n, now[2]) if now and longer > alone + TIE else (at, n, low)
+                    score = now[1] * math.log(2) - rate * (high - now[2])
+                    more = score - best[0] if best else 1.0
+                    if more > TIE or more >= -TIE and at - now[0] < best[2] - best[1]:
+                        best = score, now[0], at, now[1], rate * (high - now[2])
+                if best[0] >= least:
+                    found.append((word, *best[1:], best[0]))
+            yield pd.DataFrame(found, columns=["word", "first", "last", "tweets", "expected", "score"])
+
+    rows = series.select("word", F.transform("s.hour", lambda hour: F.unix_timestamp(hour)).alias("hour"), "s.r", "s.before", "s.upto", "all")
+    found = rows.mapInPandas(run, "word string, first long, last long, tweets long, expected double, score double")
+    return found.select("word", F.timestamp_seconds("first").alias("first_hour"), F.timestamp_seconds("last").alias("last_hour"), "tweets", "expected", "score")
 
 
 def word_bursts(spark: SparkSession, folder: str) -> DataFrame:
