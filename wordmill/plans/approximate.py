@@ -11,18 +11,18 @@ from wordmill.plans.sentiment import count_labels, scored_tweets, tweets
 from wordmill.plans.tables import table
 from wordmill.sources.lines import lexicon
 
-# HyperLogLog++ relative standard deviation: 0.5 % keeps the estimate within 2 % of the
-# exact count with a wide margin (four standard deviations).
-DISTINCT_RSD = 0.005
+# Sketches of 2 ** 16 registers have a relative standard deviation of 0.4 %, which keeps the
+# estimates within 2 % of the exact count with a wide margin.
+SKETCH_SIZE = 16
 # Counters of the frequent-items sketch. Its error is at most 3.5 occurrences in every
 # TRACKED_WORDS tokens, well inside 0.001 of all tokens, at any size of the feed.
 TRACKED_WORDS = 20_000
 
 
 def approx_distinct_tweet_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct tweet tokens (HyperLogLog++)."""
+    """Estimated number of distinct tweet tokens (HyperLogLog)."""
     toks = tweets(table(spark, folder, "tweet_lines")).select(F.explode(tokens("text")).alias("word"))
-    return toks.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("words"))
+    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", SKETCH_SIZE)).cast("double").alias("words"))
 
 
 def approx_top_tweet_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = TRACKED_WORDS) -> DataFrame:
@@ -41,7 +41,7 @@ def approx_distinct_users_by_sentiment(spark: SparkSession, folder: str) -> Data
     tw = tweets(table(spark, folder, "tweet_lines"))
     lex = lexicon(table(spark, folder, "good_words"), table(spark, folder, "bad_words"))
     scored = scored_tweets(tw, lex, ["user_id"])
-    return scored.groupBy("sentiment").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users"))
+    return scored.groupBy("sentiment").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)).cast("double").alias("users"))
 
 
 def approx_tweet_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
