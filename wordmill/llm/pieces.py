@@ -233,7 +233,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model)
-        for batch in sliced(batches, "text", 2 << 20):
+        for batch in sliced(batches, "text", 512 << 10):
             ids, ends, starts = pieces.encode([t or "" for t in batch.column("text").to_pylist()])
             lists = [pa.ListArray.from_arrays(starts.astype(np.int32), x) for x in (ids, ends)]
             decoded = pa.array([pieces.decode(ids[a:b]) for a, b in zip(starts, starts[1:])], pa.string())
