@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from wordmill.llm import repeated_passages
-from wordmill.llm.repeated_passages import document_passages, equal_passages, without_repeated_passages
+from wordmill.llm.repeated_passages import CommonPassages, document_passages, equal_passages, shared_keys, without_repeated_passages
 
 
 def search(rows):
@@ -49,7 +49,9 @@ def test_matches_search(spark, monkeypatch, scratch_dir):
     rows = corpus()
     expected = search(rows)
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, keys int, id string").repartition(5)
-    for size in (repeated_passages.SORT_BYTES, 3000):
+    # Default sizes, many small tasks, and then also with most shared keys taken for common.
+    for size, common in ((repeated_passages.SORT_BYTES, repeated_passages.COMMON), (3000, repeated_passages.COMMON), (3000, 3)):
+        monkeypatch.setattr(repeated_passages, "COMMON", common)
         monkeypatch.setattr(repeated_passages, "SORT_BYTES", size)
         monkeypatch.setattr(repeated_passages, "KEY_BYTES", size)
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_passages(docs).collect()}
@@ -80,3 +82,25 @@ def test_sort_groups_equal_passages():
     for p in range(len(text) - 58):
         strings.setdefault(text[p : p + 50].tobytes(), set()).add(p)
     assert groups == {frozenset(s) for s in strings.values() if len(s) > 1}
+
+
+def test_common_passages_send_the_smallest_document(monkeypatch):
+    met = CommonPassages()
+    meet = lambda hashes, docs: [x.tolist() for x in met.meet(np.array(hashes, np.uint64), np.array(docs))]
+    assert meet([7, 7, 7, 8], [5, 3, 3, 9]) == [[True, False, False, False], [False, True, True, True]]
+    assert meet([7, 7, 8], [4, 2, 9]) == [[True, False, False], [False, True, False]]
+    monkeypatch.setattr(repeated_passages, "REMEMBERED", 1)
+    assert meet([7], [6]) == [[True], [False]]
+    assert meet([7], [6]) == [[False], [True]]
+
+
+def test_phrase_in_every_document(spark, monkeypatch):
+    """The phrase gives common keys, whose passages are dealt singly; results stay the same."""
+    monkeypatch.setattr(repeated_passages, "COMMON", 50)
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(60))
+    rows = [(i, f"{word()} a sentence of fifty-three bytes that many texts share {word()}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert shared_keys(docs.withColumnRenamed("doc_id", "id"), 3).where("n_docs >= 50").count() > 0
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_passages(docs).collect()}
+    assert got == search(rows) and sum(r[1] > 50 for r in got.values()) == 599

@@ -10,6 +10,10 @@ One sort over all text would need all of it in one place. Every passage therefor
 key, the least hash of the short strings inside it. Equal passages have equal keys wherever
 they stand, so suffixes can be sorted key by key in independent tasks, and keys that only
 one document has need no sorting at all.
+
+A stock phrase gives one key to very many documents, each with other words around it. The
+passages of such common keys are dealt singly, by a hash of their bytes, so that no task
+grows with the number of documents that use the phrase.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ SHALLOW = 24  # bytes ordered by quicksort
 SLICE_BYTES = 2 << 20  # text that a task handles at once
 KEY_BYTES = 16 << 20  # text whose keys meet in one task
 SORT_BYTES = 2 << 20  # text whose suffixes are sorted in one task
+COMMON = 4096  # documents from which on a key is common
+COMMON_KEYS = 1 << 20  # the most common keys, which every task knows; others stay whole
+REMEMBERED = 1 << 20  # passages of common keys that a task remembers at once
 REPEATS = "doc long, starts array<int>, ends array<int>"
 
 
@@ -81,16 +88,48 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
 
 
+def _passage_hashes(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of the passage at each place."""
+    word, out = _words_at(raw, "<"), np.zeros(len(places), np.uint64)
+    for depth, factor in zip((*range(0, PASSAGE - 8, 8), PASSAGE - 8), random_words(7, 22) | np.uint64(1)):
+        out = mix(out + word[places + depth] * factor) if len(places) else out
+    return out
+
+
+class CommonPassages:
+    """Passages of common keys that a task has met, with the smallest document of each.
+
+    Only that document's passage must meet those of other tasks. When the memory is full it
+    starts anew, and some passages travel once more.
+    """
+
+    def __init__(self) -> None:
+        self.hashes, self.least = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def meet(self, hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which passages a smaller document has too, and which must meet other tasks."""
+        known = len(self.hashes)
+        values, group = np.unique(np.concatenate([self.hashes, hashes]), return_inverse=True)
+        before = np.full(len(values), np.iinfo(np.int64).max)
+        before[group[:known]] = self.least
+        least = before.copy()
+        np.minimum.at(least, group[known:], doc)
+        group = group[known:]
+        self.hashes, self.least = (values, least) if len(values) <= REMEMBERED else (self.hashes[:0], self.least[:0])
+        return doc > least[group], (doc == least[group]) & (doc < before[group])
+
+
 def _dealt(key: np.ndarray, tasks: int) -> np.ndarray:
     """The task of a key, independent of the key's lower half."""
     return ((key >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
 
 
 def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
-    """(id, keys): for each document the lower halves of keys that other documents have too.
+    """(id, keys, n_docs): for each document the lower halves of keys that others have too.
 
     Keys that several documents of a slice share are settled there, and go on as a single
-    entry, so a passage of very many documents costs each task little.
+    entry with the number of documents, so a passage of very many documents costs each task
+    little. Common keys have a row of their own, without an id but with ``n_docs``.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,16 +143,18 @@ def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
             key, row = key[first], row[first]
             head = np.ones(len(key), bool)
             head[1:] = key[1:] != key[:-1]
-            several = np.diff(np.append(np.flatnonzero(head), len(key))) > 1
-            several = np.repeat(several, np.diff(np.append(np.flatnonzero(head), len(key)))) if len(key) else head
+            holders = np.diff(np.append(np.flatnonzero(head), len(key)))
+            holders = np.repeat(holders, holders) if len(key) else np.zeros(0, np.int64)
+            several = holders > 1
             low = key.astype(np.uint32).view(np.int32)
             # kind 0: a document asks; 1: a key known to be shared; 2: an answer found here.
             for kind, chosen in ((0, ~several), (1, several & head), (2, several)):
                 task, r, k = _dealt(key[chosen], tasks), row[chosen], low[chosen]
                 task = r % tasks if kind == 2 else task
-                r = np.zeros_like(r) if kind == 1 else r
+                label = holders[chosen] if kind == 1 else ids[r]
+                r = np.arange(len(r)) if kind == 1 else r
                 by = np.lexsort((r, task))
-                task, r, k = task[by], r[by], k[by]
+                task, r, k, label = task[by], r[by], k[by], label[by]
                 heads = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (r[1:] != r[:-1])])) if len(task) else np.zeros(0, np.int64)
                 # One row for each task holds the documents and their keys.
                 sizes = np.diff(np.append(heads, len(task)))
@@ -121,7 +162,7 @@ def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
                 docs = np.diff(np.append(rows, len(heads)))
                 keys = np.add.reduceat(sizes, rows) if len(rows) else rows
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(task[heads][rows]), pa.array(np.full(len(rows), kind, np.int32)), _lists(ids[r[heads]], docs), _lists(sizes.astype(np.int32), docs), _lists(k, keys)],
+                    [pa.array(task[heads][rows]), pa.array(np.full(len(rows), kind, np.int32)), _lists(label[heads], docs), _lists(sizes.astype(np.int32), docs), _lists(k, keys)],
                     ["task", "kind", "docs", "sizes", "keys"],
                 )
 
@@ -134,26 +175,34 @@ def shared_keys(texts: DataFrame, tasks: int) -> DataFrame:
         parts[1].append(flat(ready, "keys"))
         asked = group.filter(pa.array(kind == 0))
         docs, keys = np.repeat(flat(asked, "docs"), flat(asked, "sizes")), flat(asked, "keys")
-        known = flat(group.filter(pa.array(kind == 1)), "keys")
-        values, count = np.unique(np.concatenate([keys, known, known]), return_counts=True)
-        shared = count[np.searchsorted(values, keys)] > 1
+        known = group.filter(pa.array(kind == 1))
+        values, place = np.unique(np.concatenate([keys, flat(known, "keys")]), return_inverse=True)
+        count = np.bincount(place, np.concatenate([np.ones(len(keys)), flat(known, "docs")]), len(values)).astype(np.int64)
+        shared = count[place[: len(keys)]] > 1
         parts[0].append(docs[shared])
         parts[1].append(keys[shared])
         docs, keys = (np.concatenate(p) for p in parts)
         block = docs % tasks
         order = np.argsort(block, kind="stable")
         blocks, sizes = np.unique(block, return_counts=True)
-        return pa.table({"block": blocks, "docs": _lists(docs[order], sizes), "keys": _lists(keys[order], sizes)})
+        found = pa.table({"block": blocks, "docs": _lists(docs[order], sizes), "keys": _lists(keys[order], sizes)})
+        common = np.flatnonzero(count >= COMMON)
+        if not len(common):
+            return found
+        own = pa.array([-1 - group.column("task")[0].as_py()], pa.int64())
+        return pa.concat_tables([found, pa.table({"block": own, "docs": _lists(count[common], [len(common)]), "keys": _lists(values[common], [len(common)])})])
 
     def gather(group: pa.Table) -> pa.Table:
         docs, keys = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "keys"))
+        if group.column("block")[0].as_py() < 0:
+            return pa.table({"id": pa.nulls(len(keys), pa.int64()), "keys": _lists(keys, np.ones(len(keys), np.int64)), "n_docs": docs})
         order = np.argsort(docs, kind="stable")
         ids, sizes = np.unique(docs, return_counts=True)
-        return pa.table({"id": ids, "keys": _lists(keys[order], sizes)})
+        return pa.table({"id": ids, "keys": _lists(keys[order], sizes), "n_docs": pa.nulls(len(ids), pa.int64())})
 
     rows = texts.mapInArrow(propose, "task long, kind int, docs array<long>, sizes array<int>, keys array<int>")
     answers = rows.groupBy("task").applyInArrow(answer, "block long, docs array<long>, keys array<int>")
-    return answers.groupBy("block").applyInArrow(gather, "id long, keys array<int>")
+    return answers.groupBy("block").applyInArrow(gather, "id long, keys array<int>, n_docs long")
 
 
 def equal_passages(text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,19 +266,23 @@ def _covered(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndar
     ends = np.cumsum(size + PASSAGE - 1)
     places = _ragged(ends - size - PASSAGE + 1, size)
     at, heads = equal_passages(np.concatenate([text, np.zeros(8, np.uint8)]), places)
-    repeated = np.zeros(len(places) + 1, bool)
+    repeated = np.zeros(len(places), bool)
     if len(at):
         owner = doc[run_of[at]]
         least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(at))))
         repeated[at[owner > least]] = True
+    return _spans(*_joined(repeated, doc, start, size))
+
+
+def _joined(repeated: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Repeated passages of runs as (doc, begin, end), neighbours of a run as one span."""
+    run_of = np.repeat(np.arange(len(doc)), size)
     edge = np.concatenate([[True], run_of[1:] != run_of[:-1], [True]]) if len(run_of) else np.ones(1, bool)
-    before = np.concatenate([[False], repeated[:-1]])
+    before, repeated = np.concatenate([[False], repeated]), np.concatenate([repeated, [False]])
     first = np.flatnonzero(repeated & (edge | ~before))
     last = np.flatnonzero(before & (edge | ~repeated)) - 1
-    within = np.arange(len(places)) - np.repeat(np.cumsum(size) - size, size)
-    begin = start[run_of[first]] + within[first]
-    end = start[run_of[last]] + within[last] + PASSAGE
-    return _spans(doc[run_of[first]], begin, end)
+    place = _ragged(start, size)
+    return doc[run_of[first]], place[first], place[last] + PASSAGE
 
 
 def _spans(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
@@ -240,8 +293,11 @@ def _spans(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
 
 def repeated_spans(texts: DataFrame, keys: DataFrame, tasks: int) -> DataFrame:
     """(doc, starts, ends): byte spans made of passages that a smaller document holds."""
+    top = keys.where("n_docs is not null").orderBy(F.desc("n_docs")).limit(COMMON_KEYS).select(F.col("keys")[0].alias("key"))
+    common = top.toArrow().column("key").to_numpy().view(np.uint32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = CommonPassages()
         for batch in sliced(batches, "text", SLICE_BYTES):
             raw, offsets = utf8_buffer(batch.column("text"))
             runs, ids = Runs(raw, offsets), batch.column("id").to_numpy()
@@ -250,13 +306,22 @@ def repeated_spans(texts: DataFrame, keys: DataFrame, tasks: int) -> DataFrame:
             pair = lambda row, low: row.astype(np.int64) << 32 | low.astype(np.int64)
             asked = pair(owner, wanted.flatten().to_numpy().view(np.uint32))
             chosen = np.flatnonzero(np.isin(pair(runs.row, runs.key.astype(np.uint32)), asked))
+            single = np.isin(runs.key[chosen].astype(np.uint32), common)
+            # Passages of common keys go their own ways, those of other keys stay together.
+            apart, chosen = chosen[single], chosen[~single]
+            run = np.repeat(apart, runs.size[apart])
+            place = _ragged(runs.start[apart], runs.size[apart])
+            hashes = _passage_hashes(raw, place)
+            old, new = met.meet(hashes, ids[runs.row[run]])
+            repeats = _joined(old, ids[runs.row[apart]], runs.start[apart] - offsets[runs.row[apart]], runs.size[apart])
+            run, place, hashes = run[new], place[new], hashes[new]
             key, start, size, doc = runs.key[chosen], runs.start[chosen], runs.size[chosen], ids[runs.row[chosen]]
             # Of equal runs in this slice only the smallest document's must meet other slices.
             text = raw[_ragged(start, size + PASSAGE - 1)]
             length = size + PASSAGE - 1
             heads = np.cumsum(length) - length
-            place = (np.arange(len(text)) - np.repeat(heads, length)).astype(np.uint64)
-            digest = np.add.reduceat(mix((place << np.uint64(8)) + text), heads) if len(heads) else key
+            depth = (np.arange(len(text)) - np.repeat(heads, length)).astype(np.uint64)
+            digest = np.add.reduceat(mix((depth << np.uint64(8)) + text), heads) if len(heads) else key
             order = np.lexsort((doc, digest, size, key))
             same = np.zeros(len(order), bool)
             for column in (key, size, digest):
@@ -268,24 +333,28 @@ def repeated_spans(texts: DataFrame, keys: DataFrame, tasks: int) -> DataFrame:
             later = np.zeros(len(order), bool)
             later[order] = doc[order] > least
             local = start - offsets[runs.row[chosen]]
-            known = _spans(doc[later], local[later], (local + length)[later])
+            known = _spans(*map(np.concatenate, zip(repeats, (doc[later], local[later], (local + length)[later]))))
             n = known.num_rows
             if n:
                 empty = pa.array([None] * n, pa.binary())
                 by_task = pa.array(known.column("doc").to_numpy() % tasks)
                 docs = _lists(known.column("doc").to_numpy(), np.ones(n, np.int64))
                 yield pa.RecordBatch.from_arrays([by_task, docs, known.column("starts").combine_chunks(), known.column("ends").combine_chunks(), empty], ["task", "docs", "starts", "sizes", "text"])
-            sent = np.flatnonzero(~later)
-            task = _dealt(key[sent], tasks)
-            sent = sent[np.argsort(task, kind="stable")]
-            task = _dealt(key[sent], tasks)
+            task = np.concatenate([_dealt(key[~later], tasks), _dealt(hashes, tasks)])
+            sent = np.argsort(task, kind="stable")
+            task = task[sent]
+            doc = np.concatenate([doc[~later], ids[runs.row[run]]])[sent]
+            local = np.concatenate([local[~later], place - offsets[runs.row[run]]])[sent]
+            start = np.concatenate([start[~later], place])[sent]
+            size = np.concatenate([size[~later], np.ones(len(place), np.int64)])[sent]
             rows = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]])) if len(task) else task
             if len(rows):
                 counts = np.diff(np.append(rows, len(sent)))
-                moved = text[_ragged(heads[sent], length[sent])].tobytes()
-                edges = np.concatenate([[0], np.cumsum(np.add.reduceat(length[sent], rows))])
+                length = size + PASSAGE - 1
+                moved = raw[_ragged(start, length)].tobytes()
+                edges = np.concatenate([[0], np.cumsum(np.add.reduceat(length, rows))])
                 parts = pa.array([moved[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
-                lists = [_lists(x, counts) for x in (doc[sent], local[sent].astype(np.int32), size[sent].astype(np.int32))]
+                lists = [_lists(x, counts) for x in (doc, local.astype(np.int32), size.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([pa.array(task[rows]), *lists, parts], ["task", "docs", "starts", "sizes", "text"])
 
     def sort(group: pa.Table) -> pa.Table:
@@ -297,7 +366,7 @@ def repeated_spans(texts: DataFrame, keys: DataFrame, tasks: int) -> DataFrame:
         known = pa.table({"doc": flat(known, "docs"), "starts": known.column("starts"), "ends": known.column("sizes")})
         return pa.concat_tables([found, known.cast(found.schema)])
 
-    rows = texts.join(keys, "id").mapInArrow(cut, "task long, docs array<long>, starts array<int>, sizes array<int>, text binary")
+    rows = texts.join(keys.where("id is not null"), "id").mapInArrow(cut, "task long, docs array<long>, starts array<int>, sizes array<int>, text binary")
     return rows.groupBy("task").applyInArrow(sort, REPEATS)
 
 
