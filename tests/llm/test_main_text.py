@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from wordmill.llm.main_text import cheapest_labels, extract_text, main_text, page_blocks, page_texts
+from wordmill.llm.main_text import cheapest_labels, extract_text, learn_readings, main_text, page_blocks, page_texts
 
 LONG = "This sentence of the article is long enough to read like running text."
 PAGE = f"""<!doctype html><html><head><title>Title &amp; site</title><style>p{{}}</style>
@@ -80,3 +80,25 @@ def test_neighbours_settle_unclear_blocks():
     page = f"<div><p>{text}</p><h2>Next steps</h2><p>{text}</p></div><div><a href='/'>Next steps</a></div>"
     assert [score > 0 for _, score, _ in page_blocks(page)] == [True, False, True, False]
     assert main_text(page) == f"{text}\nNext steps\n{text}"
+
+
+def test_costs_are_learnt_from_marked_pages(spark):
+    """Recipes consist of short lines, which the general rule takes for a menu. Pages that mark
+    their article teach that such lines are content here; pages of plain divisions profit."""
+    lines = ["Two fresh eggs", "One cup flour", "A little salt"]
+    recipe = "".join(f"<p>{line}</p>" for line in lines)
+    marked = f"<article>{recipe}</article><aside><p>{LONG * 9}</p></aside><nav><a href='/'>All our recipes</a></nav>"
+    plain = f"<div>{recipe}</div><div><a href='/'>All our recipes</a></div>"
+    pages = spark.createDataFrame([(marked,)] * 40 + [(None,), ("",), (plain,)], "html string")
+    classifier = learn_readings(pages)
+    assert classifier == {(1, False, 0): (0, 120), (1, False, 3): (40, 0), (6, True, 0): (40, 0)}
+    assert main_text(plain) == "" and main_text(plain, classifier) == "\n".join(lines)
+    assert [r.text for r in extract_text(pages).collect()].count("\n".join(lines)) == 41
+    assert learn_readings(pages.limit(0)) == {}
+
+
+def test_well_written_footers_stay_out():
+    """However surely long sentences are content elsewhere, a footer made of them is none."""
+    classifier = {(6, True, 0): (0, 10**9)}
+    page = f"<article><p>{LONG * 9}</p></article><footer><p>{LONG * 9}</p></footer>"
+    assert main_text(page, classifier) == LONG * 9

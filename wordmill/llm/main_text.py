@@ -4,12 +4,18 @@ Each block of text gets a cost for being called content and one for being called
 boilerplate, from where it stands and how it reads. Neighbouring blocks, and blocks with
 the same parent element, pay for getting different labels. The cheapest labelling of the
 whole page is a minimum cut between content and boilerplate.
+
+How text reads is judged by a classifier learnt from the pages themselves: wherever elements
+such as article or nav settle what a block is, its length, ending and links are counted. The
+counts then price the blocks of all pages, also of those that are built of plain divisions.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
+from bisect import bisect
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -49,6 +55,7 @@ AGAINST_CONTENT = frozenset(
     "newsletter notice notification pager pagination popup promo promotion recommended related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
+SENTENCE_ENDS = ".!?:;\"'”»…"
 NEXT_TO = 0.4
 SAME_PARENT = 0.8
 # Shares of a page's text from which on an article element, or any element of a page without
@@ -56,6 +63,17 @@ SAME_PARENT = 0.8
 ARTICLE_SHARE = 0.25
 FRAME_SHARE = 0.7
 
+# How a block reads: its class by words, whether it ends like a sentence, its class by the
+# share of linked text. The classifier holds (boilerplate, content) block counts for each.
+Reading = tuple[int, bool, int]
+Classifier = dict[Reading, tuple[int, int]]
+WORD_CLASSES = (2, 4, 7, 10, 20, 40)
+LINK_CLASSES = (0.01, 0.5, 0.95)
+SURE = 3.0  # log odds from the elements around a block that make it an example
+PRIOR_BLOCKS = 20  # blocks that the general rule counts for beside the examples
+# No text reads so well that it outweighs a footer around it.
+LEAST_SCORE, MOST_SCORE = -5.0, 2.5
+
 
 @dataclass
 class Element:
@@ -78,11 +96,24 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    def score(self, text: str) -> float:
-        """Log odds for content from how the text reads."""
+    def reading(self, text: str) -> Reading:
+        return bisect(WORD_CLASSES, text.count(" ") + 1), text[-1] in SENTENCE_ENDS, bisect(LINK_CLASSES, self.linked / len(text))
+
+    def score(self, text: str, classifier: Classifier) -> float:
+        """Log odds for content from how the text reads: those of the examples that read alike,
+        and of a general rule where there are few."""
+        general = self._general_score(text)
+        boilerplate, content = classifier.get(self.reading(text), (0, 0))
+        if not boilerplate + content:
+            return general
+        share = PRIOR_BLOCKS / (1.0 + math.exp(-general))
+        learnt = math.log((content + share) / (boilerplate + PRIOR_BLOCKS - share))
+        return min(max(learnt, LEAST_SCORE), MOST_SCORE)
+
+    def _general_score(self, text: str) -> float:
         words = text.count(" ") + 1
         reads = 1.5 if words >= 10 else -0.5 if words < 4 else 0.3
-        ends = 1.0 if text[-1] in ".!?:;\"'”»…" else -0.5
+        ends = 1.0 if text[-1] in SENTENCE_ENDS else -0.5
         return reads + ends - 4.0 * min(self.linked / len(text), 1.0)
 
 
@@ -132,10 +163,10 @@ def _scores(tag: str, attributes: str, inside_article: bool) -> tuple[float, flo
     return score, by_name
 
 
-def page_blocks(html: str) -> list[tuple[str, float, int]]:
-    """(text, score, parent) of every block with text, in page order. The score is the log odds
-    for content: above 0 it costs more to call the block boilerplate."""
-    out: list[tuple[str, float, Block]] = []
+def placed_blocks(html: str) -> list[tuple[str, Block, float]]:
+    """(text, block, place) of every block with text, in page order; the place is what the
+    elements around the block say about it, as log odds for content."""
+    out: list[tuple[str, Block]] = []
     elements = [Element(0, "", 0.0, 0.0, 0)]
     stack = [0]
     links, at = 0, 0
@@ -145,7 +176,7 @@ def page_blocks(html: str) -> list[tuple[str, float, int]]:
         nonlocal block
         text = " ".join("".join(block.parts).split())
         if text:
-            out.append((text, block.score(text), block))
+            out.append((text, block))
             elements[block.element].size += len(text)
         own = stack[-1]
         block = Block(own, stack[-2] if elements[own].tag in LEAVES else own)
@@ -189,7 +220,34 @@ def page_blocks(html: str) -> list[tuple[str, float, int]]:
     read(html[at:])
     flush()
     places = _places(elements)
-    return [(text, score + places[block.element], block.parent) for text, score, block in out]
+    return [(text, block, places[block.element]) for text, block in out]
+
+
+def page_blocks(html: str, classifier: Classifier | None = None) -> list[tuple[str, float, int]]:
+    """(text, score, parent) of every block with text, in page order. The score is the log odds
+    for content: above 0 it costs more to call the block boilerplate."""
+    return [(text, place + block.score(text, classifier or {}), block.parent) for text, block, place in placed_blocks(html)]
+
+
+def learn_readings(pages: DataFrame, html_col: str = "html") -> Classifier:
+    """Count how content and boilerplate read, over all blocks that their elements settle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for html in batch.column("html"):
+                for text, block, place in placed_blocks(html.as_py()):
+                    if abs(place) >= SURE:
+                        found[*block.reading(text), place > 0] += 1
+        names = ["words", "sentence", "links", "content"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, k), n=n) for k, n in found.items()], schema)
+
+    schema = pa.schema([("words", pa.int32()), ("sentence", pa.bool_()), ("links", pa.int32()), ("content", pa.bool_()), ("n", pa.int64())])
+    rows = pages.select(F.col(html_col).alias("html")).where("html is not null")
+    counts = rows.mapInArrow(count, "words int, sentence boolean, links int, content boolean, n long").groupBy("words", "sentence", "links")
+    # At most one row for each way to read, whatever the number of pages.
+    sums = counts.agg(*(F.sum(F.when(F.col("content") == kind, F.col("n")).otherwise(0)).alias(name) for name, kind in (("boilerplate", False), ("main", True))))
+    return {(r.words, r.sentence, r.links): (r.boilerplate, r.main) for r in sums.collect()}
 
 
 def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -254,9 +312,9 @@ def _flow(score: list[float], near: list[dict[int, float]], nodes: list[int]) ->
             room[b][a] += amount
 
 
-def main_text(html: str) -> str:
+def main_text(html: str, classifier: Classifier | None = None) -> str:
     """The blocks of the article, one to a line; empty when a page has none."""
-    blocks = page_blocks(html)
+    blocks = page_blocks(html, classifier)
     edges, last = [], {}
     for i, (_, _, parent) in enumerate(blocks):
         if i:
@@ -272,14 +330,16 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` without ``html_col``, with its main ``text`` and ``n_chars`` (code points).
 
     Every row stays, repeated rows too. A null or empty page has an empty text, and so has
-    a page without an article. Columns named ``text`` or ``n_chars`` are replaced.
+    a page without an article. Columns named ``text`` or ``n_chars`` are replaced. The pages
+    are read twice: to learn how their content reads, and to extract it.
     """
+    classifier = learn_readings(pages, html_col)
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     rows = pages.select(*kept, F.col(html_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            texts = pa.array([main_text(h or "") for h in batch.column("text").to_pylist()], pa.string())
+            texts = pa.array([main_text(h or "", classifier) for h in batch.column("text").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names)
 
     return rows.mapInArrow(run, rows.schema).withColumn("n_chars", F.length("text").cast("long"))
