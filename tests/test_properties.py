@@ -9,7 +9,7 @@ from helpers import line_table, word_table
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wordmill.operators.edit_distance import Dictionary, _plain_distance
+from wordmill.operators.edit_distance import Shortlists, _plain_distance
 from wordmill.operators.spelling import nearest_entries
 from wordmill.plans import sentiment
 
@@ -23,7 +23,10 @@ from wordmill.plans import sentiment
     ),
 )
 def test_kernel_equals_dynamic_program(words, entries):
-    got = Dictionary(entries).nearest(words)
+    search = Shortlists(entries)
+    got, any_closest = search.nearest(words), search.nearest(words, lowest=False)
+    assert [(w, d) for w, _, d in got] == [(w, d) for w, _, d in any_closest]
+    assert all(d is None or _plain_distance(w, m) == d for w, m, d in any_closest)
     for w, match, dist in got:
         if not entries:
             assert (match, dist) == ("", None)
@@ -32,6 +35,12 @@ def test_kernel_equals_dynamic_program(words, entries):
         assert (dist, match) == best
 
 
+def test_very_long_words_and_entries():
+    entries = ["", "a" * 400, "b" * 64, "abc"]
+    got = Shortlists(entries).nearest(["a" * 900, "b" * 70, "", "c" * 300])
+    assert got == [("", "", 0), ("a" * 900, "a" * 400, 500), ("b" * 70, "b" * 64, 6), ("c" * 300, "abc", 299)]
+
+
 def test_nearest_entries_equals_brute_force(spark):
     rnd = random.Random(5)
     # Made-up words and entries: short random strings, a long entry, a non-ASCII entry,

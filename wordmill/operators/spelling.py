@@ -12,10 +12,9 @@ The nearest-entry search is exact and runs in two passes:
    Joining words and entries on {itself} ∪ {one-character deletions} and checking the
    candidates with ``levenshtein`` finds every entry at distance 1, so a word with a
    match here is finished.
-2. Everything else is compared with every entry by a vectorized bit-parallel kernel.
-   Tasks take a bounded number of neighbouring words, so that shared prefixes are computed
-   once, and the dictionary travels to them in blocks of bounded size (one, for a usual
-   dictionary).
+2. Everything else is compared with the entries whose letters and length allow it, by a
+   vectorized bit-parallel kernel. Tasks take a bounded number of words, and the dictionary
+   travels to them in blocks of bounded size (one, for a usual dictionary).
 """
 
 from __future__ import annotations
@@ -50,9 +49,10 @@ def _one_edit_keys(word: Column) -> Column:
     return F.array_distinct(F.array_union(F.array(word), deletions(word)))
 
 
-def nearest_entries(words: DataFrame, dictionary: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+def nearest_entries(words: DataFrame, dictionary: DataFrame, words_per_task: int = WORDS_PER_TASK, lowest: bool = True) -> DataFrame:
     """For every distinct ``word`` of ``words``: the closest ``match`` in ``dictionary``
-    (column ``word``) and its ``distance``. An empty dictionary gives '' and NULL."""
+    (column ``word``) and its ``distance``. An empty dictionary gives '' and NULL. Of several
+    closest entries the lowest is taken, or any if ``lowest`` is false, which is faster."""
     tables = SharedTables(words.sparkSession)
     vocab = tables.store("vocabulary", words.select("word").where(F.col("word").isNotNull()).distinct())
     entries = dictionary.select(F.col("word").alias("match")).where(F.col("match").isNotNull()).distinct()
@@ -78,7 +78,7 @@ def nearest_entries(words: DataFrame, dictionary: DataFrame, words_per_task: int
     found = None
     for block in range(blocks):
         own = [r.match for r in entries.where(F.pmod(F.xxhash64("match"), F.lit(blocks)) == block).collect()]
-        part = rest.mapInPandas(edit_distance.nearest_to(own), NEAREST_SCHEMA)
+        part = rest.mapInPandas(edit_distance.nearest_to(own, lowest), NEAREST_SCHEMA)
         found = part if found is None else found.unionByName(part)
     if blocks > 1:
         found = found.where("distance is not null").groupBy("word").agg(F.min(F.struct("distance", "match")).alias("best")).select("word", "best.match", "best.distance")

@@ -238,9 +238,10 @@ def nearest_dictionary_word(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_nearest_dictionary_word(spark: SparkSession, folder: str) -> DataFrame:
-    """Closest dictionary entry of every unknown word, within the approximate query's
-    tolerance. The exact search is already linear in the vocabulary, so it is used."""
-    return nearest_dictionary_word(spark, folder)
+    """A closest dictionary entry of every unknown word and the distance. Which of several
+    equally close entries it is stays open, which spares about a third of the search."""
+    unknown, dict_df = _unknown_words(spark, folder)
+    return nearest_entries(unknown, dict_df, lowest=False)
 
 
 def correct_ad_words(spark: SparkSession, folder: str) -> DataFrame:
