@@ -1,7 +1,28 @@
 """How much the ad jobs move and store: texts are dealt by ad once, and words stay where they are."""
 
+import re
+
+import pytest
+from helpers import line_table, word_table, write_tables
+
+from wordmill.plans import ad_analytics, keywords
 from wordmill.operators.shared_tables import SharedTables
-from wordmill.plans import ad_analytics
+
+# How often rows are dealt by ad id.
+MOVES = {
+    keywords.ad_content_bags: 1,
+}
+
+
+@pytest.mark.parametrize("query", MOVES, ids=lambda q: q.__name__)
+def test_words_are_not_dealt_by_ad(spark, scratch_dir, query):
+    lists = dict(stop_words=word_table(spark, ["the"]), dict_words=word_table(spark, ["garden", "cat"]))
+    write_tables(scratch_dir, ad_lines=line_table(spark, ["a,the garden cat cat", "b,cats", "a,garden"]), **lists)
+    found = query(spark, scratch_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(id#\d+, \d+\)", plan)) == MOVES[query]
+    assert not re.search(r"hashpartitioning\(id#\d+, \w+#", plan) and "SortMergeJoin" not in plan
+    assert found.count()
 
 
 def test_chance_meetings_are_no_candidates(spark):
