@@ -12,6 +12,7 @@ from wordmill.operators.shared_tables import SharedTables
 MOVES = {
     keywords.ad_content_bags: 1,
     ad_analytics.ad_content_tfidf: 0,  # its counts are stored, with the total of each ad
+    ad_analytics.top_words_per_ad: 1,
 }
 
 
