@@ -11,6 +11,7 @@ from wordmill.operators.shared_tables import SharedTables
 # How often rows are dealt by ad id.
 MOVES = {
     keywords.ad_content_bags: 1,
+    keywords.ad_keyword_bags: 1,
     keywords.stem_ad_tokens: 0,
     ad_analytics.content_word_ad_index: 1,
     ad_analytics.ad_content_tfidf: 0,  # its counts are stored, with the total of each ad
