@@ -11,6 +11,7 @@ from wordmill.operators.shared_tables import SharedTables
 # How often rows are dealt by ad id.
 MOVES = {
     keywords.ad_content_bags: 1,
+    keywords.keyword_bag_lines: 1,
     keywords.ad_corrected_bags: 1,
     keywords.ad_keyword_bags: 1,
     keywords.stem_ad_tokens: 0,
