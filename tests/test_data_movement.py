@@ -39,3 +39,18 @@ def test_chance_meetings_are_no_candidates(spark):
     frame = spark.createDataFrame(sets, "doc long, words array<string>")
     found = ad_analytics.similar_candidates(frame, 0.8, SharedTables(spark))
     assert {tuple(r) for r in found.collect()} == {(0, 40), (1, 41)}
+
+
+# Queries that group the words of each ad.
+GROUPED = [
+    keywords.ad_content_bags,
+]
+
+
+@pytest.mark.parametrize("query", GROUPED, ids=lambda q: q.__name__)
+def test_tasks_take_a_bounded_number_of_ads(spark, scratch_dir, monkeypatch, query):
+    monkeypatch.setattr(keywords, "ADS_PER_TASK", 2)
+    lists = dict(stop_words=word_table(spark, ["the"]), dict_words=word_table(spark, ["garden", "cat"]))
+    write_tables(scratch_dir, ad_lines=line_table(spark, [f"a{k},the garden cat{k}" for k in range(40)]), **lists)
+    plan = query(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+, 20\), REPARTITION_BY_NUM", plan)
