@@ -46,6 +46,7 @@ GROUPED = [
     keywords.ad_content_bags,
     keywords.ad_keyword_bags_every_ad,
     ad_analytics.top_words_per_ad,
+    ad_analytics._counts,  # what the tf-idf weights are made of
 ]
 
 
