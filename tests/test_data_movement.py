@@ -44,6 +44,7 @@ def test_chance_meetings_are_no_candidates(spark):
 # Queries that group the words of each ad.
 GROUPED = [
     keywords.ad_content_bags,
+    keywords.ad_keyword_bags,
     keywords.ad_keyword_bags_every_ad,
     ad_analytics.top_words_per_ad,
     ad_analytics._counts,  # what the tf-idf weights are made of
