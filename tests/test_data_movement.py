@@ -44,6 +44,7 @@ def test_chance_meetings_are_no_candidates(spark):
 # Queries that group the words of each ad.
 GROUPED = [
     keywords.ad_content_bags,
+    keywords.keyword_bag_lines,
     keywords.ad_corrected_bags,
     keywords.ad_keyword_bags,
     keywords.ad_keyword_bags_every_ad,
