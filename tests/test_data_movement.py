@@ -48,6 +48,7 @@ GROUPED = [
     keywords.ad_corrected_bags,
     keywords.ad_keyword_bags,
     keywords.ad_keyword_bags_every_ad,
+    ad_analytics.content_word_ad_index,
     ad_analytics.top_words_per_ad,
     ad_analytics._counts,  # what the tf-idf weights are made of
 ]
