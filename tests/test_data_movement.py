@@ -61,3 +61,10 @@ def test_tasks_take_a_bounded_number_of_ads(spark, scratch_dir, monkeypatch, que
     write_tables(scratch_dir, ad_lines=line_table(spark, [f"a{k},the garden cat{k}" for k in range(40)]), **lists)
     plan = query(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(id#\d+, 20\), REPARTITION_BY_NUM", plan)
+
+
+def test_word_pairs_tell_ads_apart_by_numbers(spark, scratch_dir):
+    write_tables(scratch_dir, ad_lines=line_table(spark, ["a,garden cat", "b,cat garden"]), stop_words=word_table(spark, ["the"]))
+    found = ad_analytics.content_word_pairs(spark, scratch_dir)
+    assert re.search(r"FlatMapGroupsInPandas.*doc#\d+L", found._jdf.queryExecution().optimizedPlan().toString())
+    assert [tuple(r) for r in found.collect()] == [("cat", "garden", 2)]
