@@ -5,7 +5,7 @@ import re
 import pytest
 from helpers import line_table, word_table, write_tables
 
-from wordmill.plans import ad_analytics, keywords
+from wordmill.plans import ad_analytics, keywords, models
 from wordmill.operators.shared_tables import SharedTables
 
 # How often rows are dealt by ad id.
@@ -68,3 +68,25 @@ def test_word_pairs_tell_ads_apart_by_numbers(spark, scratch_dir):
     found = ad_analytics.content_word_pairs(spark, scratch_dir)
     assert re.search(r"FlatMapGroupsInPandas.*doc#\d+L", found._jdf.queryExecution().optimizedPlan().toString())
     assert [tuple(r) for r in found.collect()] == [("cat", "garden", 2)]
+
+
+def stored_plans(monkeypatch) -> dict[str, str]:
+    """The plans of all tables that jobs store from now on, by table name."""
+    plans, store = {}, SharedTables.store
+
+    def noted(self, name, df):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(self, name, df)
+
+    monkeypatch.setattr(SharedTables, "store", noted)
+    return plans
+
+
+def test_polarity_rounds_move_tweets_not_words(spark, scratch_dir, monkeypatch):
+    plans = stored_plans(monkeypatch)
+    tweets = line_table(spark, ["|||||||||good day sun", "|||||||||bad day", "|||||||||sun rain"])
+    write_tables(scratch_dir, tweet_lines=tweets, good_words=word_table(spark, ["good"]), bad_words=word_table(spark, ["bad"]))
+    found = {r.word: r.polarity for r in models.propagate_word_polarity(spark, scratch_dir, iterations=2).collect()}
+    # day meets good, sun and bad; sun meets good, day and rain; rain meets sun only.
+    assert found == pytest.approx({"good": 1.0, "bad": -1.0, "day": 1 / 9, "sun": 1 / 3, "rain": 1 / 3})
+    assert not re.search(r"hashpartitioning\(word#", plans["values1"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import field, tokens
 from wordmill.operators.lexicon import lexicon_net
 from wordmill.operators.shared_tables import SharedTables
-from wordmill.plans.keywords import keyword_bags
+from wordmill.plans.keywords import keyword_bags, per_word
 from wordmill.plans.tables import table
 from wordmill.sources.lines import lexicon
 
@@ -201,30 +201,41 @@ def propagate_word_polarity(spark: SparkSession, folder: str, iterations: int =
     and Σ_u c(w,u) = Σ_(t∋w) (|t| − 1), so each round is two aggregations over the
     (tweet, word) incidence and no word pairs are ever formed.
 
-    Tweets with equal word sets are one row with a weight. A round joins the incidence with
-    the per-word values and sums them per set, then joins these sums back and sums them per
-    word. Both joins can be split where a word is in most tweets, and both sums start
-    inside the tasks, so no task needs all rows of a frequent word. Every round's values
-    are stored, which keeps the plan of the next one short.
+    Tweets with equal word sets are one row with a weight and the numbers of their words. A
+    round lays the words out where the rows are, meets them with the per-word values and sums
+    them per set; the sums then join the rows, not their words, which are laid out again and
+    summed per word. Both sums start inside the tasks, so a round moves every tweet once and no
+    task needs all rows of a frequent word. Every round's values are stored, which keeps the
+    plan of the next one short.
     """
     tables = SharedTables(spark)
     sets = table(spark, folder, "tweet_lines").select(
         F.sort_array(F.array_distinct(tokens(field("line", "|", 10)))).alias("words")
     ).where(F.size("words") >= 2).groupBy("words").agg(F.count(F.lit(1)).alias("times"))
     # The ids are stored with the rows, so they never change between rounds.
-    numbered = sets.select(F.monotonically_increasing_id().alias("t"), "times", "words")
-    incidence = tables.store("incidence", numbered.select("t", "times", F.explode("words").alias("word"), (F.size("words") - 1).alias("others")))
+    sets = tables.store("word_sets", sets.select(F.monotonically_increasing_id().alias("t"), "times", "words"))
     lists = lexicon(table(spark, folder, "good_words"), table(spark, folder, "bad_words"))
     seeds = lexicon_net(lists).where(F.col("net") != 0).select("word", F.signum("net").cast("double").alias("p0"))
+    incidence = sets.select("times", (F.size("words") - 1).alias("others"), F.explode("words").alias("word"))
     links = incidence.groupBy("word").agg(F.sum(F.col("times") * F.col("others")).alias("links"), F.sum("times").alias("tweets"))
-    words = tables.store("words", links.join(seeds, "word", "left"))
-    values = words.select("word", "links", "tweets", "p0", F.coalesce("p0", F.lit(0.0)).alias("p"))
+    words = tables.store("words", links.join(seeds, "word", "left").withColumn("no", F.monotonically_increasing_id()))
+    sets = tables.store("sets", _numbered_words(sets.select("t", "times", F.explode("words").alias("word")), words, "t", "times"))
+    values = words.select("no", "links", "tweets", "p0", F.coalesce("p0", F.lit(0.0)).alias("p"))
     for k in range(iterations):
-        sums = incidence.join(values.where("p <> 0").select("word", "p"), "word").groupBy("t").agg(F.sum("p").alias("s"))
-        spread = incidence.join(sums, "t").groupBy("word").agg(F.sum(F.col("times") * F.col("s")).alias("s"))
+        known = per_word(values.where("p <> 0").select("no", "p"))
+        sums = sets.select("t", F.explode("nos").alias("no")).join(known, "no").groupBy("t").agg(F.sum("p").alias("s"))
+        spread = sets.join(sums, "t").select((F.col("times") * F.col("s")).alias("s"), F.explode("nos").alias("no")).groupBy("no").agg(F.sum("s").alias("s"))
         learnt = (F.coalesce("s", F.lit(0.0)) - F.col("tweets") * F.col("p")) / F.col("links")
-        values = tables.store(f"values{k}", values.join(spread, "word", "left").select("word", "links", "tweets", "p0", F.coalesce("p0", learnt).alias("p")))
-    return values.select("word", F.col("p0").isNotNull().alias("seed"), F.col("p").alias("polarity"))
+        values = tables.store(f"values{k}", values.join(spread, "no", "left").select("no", "links", "tweets", "p0", F.coalesce("p0", learnt).alias("p")))
+    return values.join(words.select("no", "word"), "no").select("word", F.col("p0").isNotNull().alias("seed"), F.col("p").alias("polarity"))
+
+
+def _numbered_words(rows: DataFrame, words: DataFrame, *keys: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``keys`` of (keys, word) rows, with the numbers ``nos`` that ``words`` gives its
+    words, and the ``carry`` columns as lists in the same order."""
+    lists = F.collect_list(F.struct("no", *carry)).alias("_row")
+    held = rows.join(per_word(words.select("word", "no")), "word").groupBy(*keys).agg(lists)
+    return held.select(*keys, F.col("_row.no").alias("nos"), *[F.col(f"_row.{c}").alias(f"{c}s") for c in carry])
 
 
 # ---------------------------------------------------------------------------------------
