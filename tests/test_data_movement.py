@@ -90,3 +90,18 @@ def test_polarity_rounds_move_tweets_not_words(spark, scratch_dir, monkeypatch):
     # day meets good, sun and bad; sun meets good, day and rain; rain meets sun only.
     assert found == pytest.approx({"good": 1.0, "bad": -1.0, "day": 1 / 9, "sun": 1 / 3, "rain": 1 / 3})
     assert not re.search(r"hashpartitioning\(word#", plans["values1"])
+
+
+def test_topic_rounds_store_no_row_per_ad_and_word(spark, monkeypatch):
+    rows, store = {}, SharedTables.store
+
+    def noted(self, name, df):
+        stored = store(self, name, df)
+        rows[name] = stored.count()
+        return stored
+
+    monkeypatch.setattr(SharedTables, "store", noted)
+    counts = spark.createDataFrame([(f"a{i}", f"w{k}", 1 + (i + k) % 3) for i in range(6) for k in range(7)], "id string, word string, n long")
+    mixes, shares = models.topic_shares(counts, topics=2, rounds=2)
+    assert mixes.count() == 6 and shares.count() == 7
+    assert max(n for name, n in rows.items() if name != "counts") <= 6 + 7

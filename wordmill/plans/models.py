@@ -249,28 +249,34 @@ def topic_shares(counts: DataFrame, topics: int, rounds: int, seed: int = 7) ->
     probability of every word. Both are tables that grow with the data, so every word takes
     part, however rare or common, and no vocabulary is held in one place. Starting shares
     come from hashes of the words.
+
+    An id is one row with the numbers and counts of its words. A round joins these rows with
+    the mixes and lays the words out only where they are weighed and summed, per id and per
+    word at once, so what it moves and stores is sums and compact rows.
     """
     tables = SharedTables(counts.sparkSession)
     counts = tables.store("counts", counts)
     each = range(topics)
     vector = lambda name: F.array(*[F.col(f"{name}{k}") for k in each])
     random = lambda k: 0.5 + F.pmod(F.xxhash64("word", F.lit(seed * 1000 + k)), F.lit(1000)) / 1000
-    total = counts.agg(F.count_distinct("word")).first()[0] or 1
-    shares = counts.select("word").distinct().select("word", F.array(*[random(k) / total for k in each]).alias("share"))
-    mixes = counts.select("id").distinct().select("id", F.array(*[F.lit(1.0 / topics)] * topics).alias("mix"))
+    words = tables.store("words", counts.select("word").distinct().withColumn("no", F.monotonically_increasing_id()))
+    total = words.count() or 1
+    ads = tables.store("ads", _numbered_words(counts, words, "id", carry=("n",)))
+    shares = words.select("no", F.array(*[random(k) / total for k in each]).alias("share"))
+    mixes = ads.select("id", F.array(*[F.lit(1.0 / topics)] * topics).alias("mix"))
     for step in range(rounds):
-        joint = counts.join(shares, "word").join(mixes, "id")
-        joint = joint.select("id", "word", "n", *[(F.col("share")[k] * F.col("mix")[k]).alias(f"j{k}") for k in each])
+        laid_out = ads.join(mixes, "id").select("id", "mix", F.inline(F.arrays_zip("nos", "ns")).alias("no", "n"))
+        joint = laid_out.join(per_word(shares), "no").select("id", "no", "n", *[(F.col("share")[k] * F.col("mix")[k]).alias(f"j{k}") for k in each])
         weight = F.col("n") / sum((F.col(f"j{k}") for k in each), F.lit(1e-300))
-        parts = tables.store(f"parts{step}", joint.select("id", "word", *[(F.col(f"j{k}") * weight).alias(f"r{k}") for k in each]))
-        per_topic = parts.agg(*[F.sum(f"r{k}") for k in each]).first()
-        sums = [F.sum(f"r{k}").alias(f"s{k}") for k in each]
+        parts = joint.select("id", "no", weight.alias("weight"), *[f"j{k}" for k in each])
+        sums = [F.sum(F.col(f"j{k}") * F.col("weight")).alias(f"s{k}") for k in each]
+        sums = tables.store(f"sums{step}", parts.groupingSets([["id"], ["no"]], "id", "no").agg(*sums))
+        per_id, per_no = sums.where("no is null"), sums.where("no is not null")
+        per_topic = per_no.agg(*[F.sum(f"s{k}") for k in each]).first()
         # A little of every topic stays in each mix, so that none is lost for good.
-        mixes = parts.groupBy("id").agg(*sums).select("id", vector("s").alias("s")).select("id", F.transform("s", lambda x: (x + 0.01) / (F.aggregate("s", F.lit(0.0), lambda a, b: a + b) + 0.01 * topics)).alias("mix"))
-        shares = parts.groupBy("word").agg(*sums).select("word", F.array(*[F.col(f"s{k}") / F.lit(float(per_topic[k] or 1)) for k in each]).alias("share"))
-        mixes, shares = tables.store(f"mixes{step}", mixes), tables.store(f"shares{step}", shares)
-        tables.drop(f"parts{step}")
-    return mixes, shares
+        mixes = per_id.select("id", vector("s").alias("s")).select("id", F.transform("s", lambda x: (x + 0.01) / (F.aggregate("s", F.lit(0.0), lambda a, b: a + b) + 0.01 * topics)).alias("mix"))
+        shares = per_no.select("no", F.array(*[F.col(f"s{k}") / F.lit(float(per_topic[k] or 1)) for k in each]).alias("share"))
+    return mixes, shares.join(words, "no").select("word", "share")
 
 
 def ad_topics(spark: SparkSession, folder: str, k: int = 10, top_words: int = 10, rounds: int = 12) -> DataFrame:
