@@ -5,7 +5,7 @@ import re
 import pytest
 from helpers import line_table, word_table, write_tables
 
-from wordmill.plans import ad_analytics, keywords, models
+from wordmill.plans import ad_analytics, keywords, models, terms
 from wordmill.operators.shared_tables import SharedTables
 
 # How often rows are dealt by ad id.
@@ -105,3 +105,13 @@ def test_topic_rounds_store_no_row_per_ad_and_word(spark, monkeypatch):
     mixes, shares = models.topic_shares(counts, topics=2, rounds=2)
     assert mixes.count() == 6 and shares.count() == 7
     assert max(n for name, n in rows.items() if name != "counts") <= 6 + 7
+
+
+def test_phrases_are_counted_where_their_ads_are(spark, scratch_dir, monkeypatch):
+    plans = stored_plans(monkeypatch)
+    ads = line_table(spark, [f"a{k},garden tools and garden tools shop" for k in range(4)] + [",garden tools"])
+    write_tables(scratch_dir, ad_lines=ads, stop_words=word_table(spark, ["and"]))
+    found = terms.multi_word_terms(spark.read.parquet(f"{scratch_dir}/ad_lines.parquet"), spark.read.parquet(f"{scratch_dir}/stop_words.parquet"))
+    assert found.count() == 0  # too common in so few words
+    for name in ("words1", "words2"):
+        assert not re.search(r"hashpartitioning\([^()]*\bid#", plans[name])

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import AD_TOKEN, tokens
 from wordmill.operators.shared_tables import SharedTables
-from wordmill.plans.keywords import remove_stop_words
+from wordmill.plans.keywords import dealt_by_id, per_word, remove_stop_words
 from wordmill.plans.tables import table
 from wordmill.sources.lines import parse_ad_lines, stop_words
 
@@ -21,34 +21,83 @@ LEAST_LIFT = 10.0
 
 def _counted(phrases: DataFrame) -> DataFrame:
     """(phrase, n, ads) of (phrase, id) occurrences, first summed for each id."""
-    return phrases.groupBy("phrase", "id").agg(F.count(F.lit(1)).alias("n")).groupBy("phrase").agg(F.sum("n").alias("n"), F.count("id").alias("ads"))
+    per_id = phrases.groupBy("phrase", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("phrase").agg(F.sum("n").alias("n"), F.count("id.id").alias("ads"))
+
+
+def _in_ads(ads: DataFrame, size: int) -> DataFrame:
+    """(phrase, n, ads) of all phrases of ``size`` words: for every ad one row with n = 1 for each
+    occurrence, and one with ads = 1 for each distinct phrase. Summed by phrase they give what
+    ``_counted`` does, and no ad's phrases have to be brought together."""
+    # Where a word is missing, so is the phrase.
+    phrase = lambda w, i: reduce(lambda a, k: F.concat(a, F.lit(" "), F.get("words", i + k)), range(1, size), w)
+    phrases = F.array_compact(F.transform("words", phrase) if size > 1 else F.col("words"))
+    every = ads.select(F.explode(phrases).alias("phrase"), F.lit(1).alias("n"), F.lit(0).alias("ads"))
+    distinct = ads.where(F.col("id.id").isNotNull()).select(F.explode(F.array_distinct(phrases)).alias("phrase"), F.lit(0).alias("n"), F.lit(1).alias("ads"))
+    return every.union(distinct)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.sum("ads").alias("ads"))
 
 
 def _part(phrase: str, first: Column | int, size: Column | int) -> Column:
     return F.concat_ws(" ", F.slice(F.split(phrase, " "), first, size))
 
 
-def frequent_phrases(words: DataFrame, tables: SharedTables, least_ads: float, longest: int = LONGEST) -> DataFrame:
+def ad_words(lines: DataFrame, stop_lines: DataFrame) -> DataFrame:
+    """(id, words): the content words of each ad in text order, with a NULL wherever a stop
+    word or the end of a line parts them.
+
+    ``id`` holds the ad's id and, for lines without one, the row, so that each of these stays
+    by itself.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    rows = parse_ad_lines(lines).where(F.col("text").isNotNull()).select(row, "id", "text")
+    rows = rows.withColumn("id", F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")))
+    words = dealt_by_id(rows, lines.count()).select("row", "id", F.posexplode(tokens("text", AD_TOKEN)).alias("at", "word"))
+    words = remove_stop_words(words, stop_words(stop_lines))
+    found = words.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("row", "at", "word"))).alias("found"))
+
+    def parted(entry: Column, place: Column) -> Column:
+        before = F.get("found", place - 1)
+        follows = (before["row"] == entry["row"]) & (before["at"] == entry["at"] - 1)
+        return F.when(follows, F.array(entry["word"])).otherwise(F.array(F.lit(None).cast("string"), entry["word"]))
+
+    return found.select("id", F.flatten(F.transform("found", parted)).alias("words"))
+
+
+def _runs(size: int) -> Column:
+    """For every entry of ``words``, itself and the next ones as ``w0``, ``w1``, …"""
+    return F.transform("words", lambda w, i: F.struct(w.alias("w0"), *[F.get("words", i + k).alias(f"w{k}") for k in range(1, size)]))
+
+
+def frequent_phrases(ads: DataFrame, tables: SharedTables, least_ads: float, longest: int = LONGEST) -> DataFrame:
     """(phrase, words, n, ads) of phrases that stand in ``least_ads`` ads, single words included.
 
-    ``words`` has (row, at, id, word). Phrases grow by one word at a time: one is only counted
-    where both parts that lack an end word are frequent, so most of the text drops out early.
+    ``ads`` is a stored table as ``ad_words`` returns it. Phrases grow by one word at a time: one
+    is only counted where both parts that lack an end word are frequent, so most of the text drops
+    out early. Single words and pairs are counted within their ads, which stay where they are.
     """
-    single = tables.store("words1", _counted(words.select(F.col("word").alias("phrase"), "id")).where(F.col("ads") >= least_ads))
-    found = [single.select("phrase", F.lit(1).alias("words"), "n", "ads")]
-    kept = words.join(single.select(F.col("phrase").alias("word")), "word", "left_semi")
-    in_row = Window.partitionBy("row").orderBy("at")
-    following = [F.when(F.lead("at", k).over(in_row) == F.col("at") + k, F.lead("word", k).over(in_row)).alias(f"w{k}") for k in range(1, longest)]
-    rows = tables.store("runs", kept.select("row", "id", F.col("word").alias("w0"), *following).where("w1 is not null"))
-    for size in range(2, longest + 1):
-        # Within the row, a word further on may follow although one between is missing.
-        whole = reduce(lambda a, b: a & b, [F.col(f"w{k}").isNotNull() for k in range(size)])
-        text = lambda low, high: F.concat_ws(" ", *[f"w{k}" for k in range(low, high)])
-        here = rows.where(whole).select("id", text(0, size).alias("phrase"), text(0, size - 1).alias("start"), text(1, size).alias("end"))
-        if size > 2:
-            shorter = lambda name: last.select(F.col("phrase").alias(name))
-            here = here.join(shorter("start"), "start", "left_semi").join(shorter("end"), "end", "left_semi")
-        last = tables.store(f"words{size}", _counted(here.select("phrase", "id")).where(F.col("ads") >= least_ads))
+    single = tables.store("words1", _summed(_in_ads(ads, 1)).where(F.col("ads") >= least_ads))
+    known = per_word(single.select("phrase"))
+    pairs = _in_ads(ads, 2)
+    for k in (1, 2):
+        pairs = pairs.join(known, F.split_part(pairs["phrase"], F.lit(" "), F.lit(k)) == known["phrase"], "left_semi")
+    last = tables.store("words2", _summed(pairs).where(F.col("ads") >= least_ads))
+    found = [df.select("phrase", F.lit(size).alias("words"), "n", "ads") for size, df in ((1, single), (2, last))]
+
+    text = lambda low, high: F.concat_ws(" ", *[f"w{k}" for k in range(low, high)])
+    rows = ads.select("id", F.inline(_runs(longest)))
+    for size in range(3, longest + 1):
+        # A word further on may follow although one between is missing.
+        rows = rows.where(reduce(lambda a, b: a & b, [F.col(f"w{k}").isNotNull() for k in range(size)]))
+        known = per_word(last.select("phrase"))
+        for low in (0, 1):
+            rows = rows.join(known, text(low, low + size - 1) == known["phrase"], "left_semi")
+        if size == 3:
+            rows = tables.store("runs", rows)
+        last = tables.store(f"words{size}", _counted(rows.select("id", text(0, size).alias("phrase"))).where(F.col("ads") >= least_ads))
         found.append(last.select("phrase", F.lit(size).alias("words"), "n", "ads"))
     return tables.store("phrases", reduce(DataFrame.union, found))
 
@@ -61,11 +110,9 @@ def multi_word_terms(lines: DataFrame, stop_lines: DataFrame) -> DataFrame:
     its parts would meet by chance. Terms that only occur within a longer one are left out.
     """
     tables = SharedTables(lines.sparkSession)
-    rows = parse_ad_lines(lines).select(F.monotonically_increasing_id().alias("row"), "id", "text")
-    ads = rows.select("row", "id", F.posexplode(tokens("text", AD_TOKEN)).alias("at", "word"))
-    words = tables.store("content", remove_stop_words(ads, stop_words(stop_lines)).select("row", "at", "id", "word"))
-    total, ids = words.agg(F.count(F.lit(1)), F.count_distinct("id")).first()
-    phrases = frequent_phrases(words, tables, max(LEAST_ADS, ids * LEAST_SHARE))
+    ads = tables.store("ads", ad_words(lines, stop_lines))
+    total, ids = ads.agg(F.coalesce(F.sum(F.size(F.array_compact("words"))), F.lit(0)), F.count("id.id")).first()
+    phrases = frequent_phrases(ads, tables, max(LEAST_ADS, ids * LEAST_SHARE))
 
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut")
     cuts = phrases.where("words > 1").select("*", cut).select("*", _part("phrase", 1, F.col("cut")).alias("start"), _part("phrase", F.col("cut") + 1, F.col("words") - F.col("cut")).alias("end"))
