@@ -115,3 +115,19 @@ def test_phrases_are_counted_where_their_ads_are(spark, scratch_dir, monkeypatch
     assert found.count() == 0  # too common in so few words
     for name in ("words1", "words2"):
         assert not re.search(r"hashpartitioning\([^()]*\bid#", plans[name])
+
+
+def test_each_phrase_length_reads_the_ads_once(spark, monkeypatch):
+    # Made-up ads: the first repeats its words, and the last has no id.
+    words = [("a", "one two three four five".split() * 2), ("b", ["one", "two", "three", "four", None, "five"]), (None, ["one", "two"])]
+    tables = SharedTables(spark)
+    ads = tables.store("ads", spark.createDataFrame([((k, None if k else 1), w) for k, w in words], "id struct<id string, row long>, words array<string>"))
+    plans = stored_plans(monkeypatch)
+    found = {r.phrase: (r.words, r.n, r.ads) for r in terms.frequent_phrases(ads, tables, 1).collect()}
+    assert found["one"] == (1, 4, 2) and found["one two"] == (2, 4, 2) and found["four"] == (1, 3, 2)
+    assert found["one two three four"] == (4, 3, 2) and found["one two three four five"] == (5, 2, 1)
+    assert "four five" in found and found["five one"] == (2, 1, 1) and len(found) == 5 * 5
+    for name in ("words1", "words2"):
+        assert len(re.findall(r"FileScan parquet \[[^]]*\bwords#", plans[name])) == 1
+    # The longest phrases go on from what the next shorter ones left.
+    assert plans["words5"].count("LeftSemi") == 2

ad_terms: count an ad's phrases in one reading

Symptom: finding the terms read the stored ads twice for single words and twice for pairs, and read the 853,187 stored word runs anew for every longer phrase length.
Evidence: over ten times sf0.1 the two readings for pairs shuffled 7,356,352 rows (173 MB), because occurrences and distinct ads were counted in separate tasks; in all 3,144,388 rows were read.
Fix: each ad's phrases are put in order once, so that one row per occurrence also tells whether it is the first in its ad; each length stores the runs that it leaves, and the next one goes on from these.
Effect: at 1 GB of input CPU 1888 -> 1452 s, shuffle 3.10 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.30 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 9804 -> 7432 s, shuffle 20.62 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 13.84 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 2041 -> 1557 s, shuffle 3.10 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.30 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -26,15 +26,17 @@ def _counted(phrases: DataFrame) -> DataFrame:
 
 
 def _in_ads(ads: DataFrame, size: int) -> DataFrame:
-    """(phrase, n, ads) of all phrases of ``size`` words: for every ad one row with n = 1 for each
-    occurrence, and one with ads = 1 for each distinct phrase. Summed by phrase they give what
-    ``_counted`` does, and no ad's phrases have to be brought together."""
+    """(phrase, n, ads) of all phrases of ``size`` words: for every ad one row for each occurrence,
+    with n = 1, and with ads = 1 for just one of those that are equal. Summed by phrase they give
+    what ``_counted`` does, and no ad's phrases have to be brought together."""
     # Where a word is missing, so is the phrase.
     phrase = lambda w, i: reduce(lambda a, k: F.concat(a, F.lit(" "), F.get("words", i + k)), range(1, size), w)
     phrases = F.array_compact(F.transform("words", phrase) if size > 1 else F.col("words"))
-    every = ads.select(F.explode(phrases).alias("phrase"), F.lit(1).alias("n"), F.lit(0).alias("ads"))
-    distinct = ads.where(F.col("id.id").isNotNull()).select(F.explode(F.array_distinct(phrases)).alias("phrase"), F.lit(0).alias("n"), F.lit(1).alias("ads"))
-    return every.union(distinct)
+    # In order, equal phrases of an ad follow one another.
+    ordered = ads.select("id", F.sort_array(phrases).alias("phrases"))
+    first = lambda p, i: F.col("id.id").isNotNull() & ~p.eqNullSafe(F.get("phrases", i - 1))
+    row = lambda p, i: F.struct(p.alias("phrase"), F.lit(1).alias("n"), first(p, i).cast("int").alias("ads"))
+    return ordered.select(F.inline(F.transform("phrases", row)))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -95,8 +97,8 @@ def frequent_phrases(ads: DataFrame, tables: SharedTables, least_ads: float, lon
         known = per_word(last.select("phrase"))
         for low in (0, 1):
             rows = rows.join(known, text(low, low + size - 1) == known["phrase"], "left_semi")
-        if size == 3:
-            rows = tables.store("runs", rows)
+        if size < longest:  # the next size goes on from these
+            rows = tables.store(f"runs{size}", rows)
         last = tables.store(f"words{size}", _counted(rows.select("id", text(0, size).alias("phrase"))).where(F.col("ads") >= least_ads))
         found.append(last.select("phrase", F.lit(size).alias("words"), "n", "ads"))
     return tables.store("phrases", reduce(DataFrame.union, found))
