@@ -4,6 +4,7 @@ nearest-word search keeps its explicit partition count."""
 from __future__ import annotations
 
 import os
+import re
 
 
 from table_checks import data_root
@@ -46,3 +47,19 @@ def test_hot_user_is_pre_aggregated(spark):
     hot = out.where("user_id = 'hot'").first()
     assert (hot.tweets, hot.positive, hot.negative, hot.neutral) == (1000, 1000, 0, 0)
     assert out.count() == 2001
+
+
+def test_tweets_and_labels_are_counted_together(spark):
+    from helpers import line_table, word_table
+
+    from wordmill.plans.sentiment import label_counts_by, tweets
+    from wordmill.sources.lines import lexicon
+
+    # Made-up feed: a repeated line, tweets without a text or a listed word, and lines without a user.
+    lines = ["t|a|u|n||||||good", "t|a|u|n||||||good", "t|a|u|n||||||good bad", "t|a|u|n||||||", "t|b|u|n||||||day", "t||u|n||||||good", "", None]
+    out = label_counts_by(tweets(line_table(spark, lines)), lexicon(word_table(spark, ["good"]), word_table(spark, ["bad"])), "user_id")
+    plan = _plan(out)
+    assert {tuple(r) for r in out.collect()} == {("a", 4, 2, 0, 1), ("b", 1, 0, 0, 0)}
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+, \d+\)", plan)) == 1 and "LeftOuter" not in plan
+    # The user's field is taken from the line once for the count and once for the scores.
+    assert len(re.findall(r"stringsplitsql\(line#\d+, \|\), 2,", plan)) == 2

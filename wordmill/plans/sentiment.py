@@ -76,22 +76,20 @@ def sentiment_counts(lines: DataFrame, good: DataFrame, bad: DataFrame) -> DataF
 def label_counts_by(tw: DataFrame, lex: DataFrame, key: str) -> DataFrame:
     """Per non-NULL value of ``key`` (a column of ``tw``): all tweets, then scored tweets per label.
 
-    Two aggregations on the same key instead of a join of every tweet with its score: the
-    feed is read twice, but only aggregated rows are shuffled and joined, and partial
-    aggregation keeps a hot key (one account writing a tenth of the feed) cheap.
+    The feed is read once for its tweets and once for their scores, and both are counted in one
+    aggregation. Only partial counts are shuffled for it, which keeps a hot key (one account
+    writing a tenth of the feed) cheap, and no counts have to be sorted and joined.
     """
     tw = tw.where(F.col(key).isNotNull())
-    per_key = tw.groupBy(key).agg(F.count(F.lit(1)).alias("tweets"))
-    labelled = scored_tweets(tw, lex, [key]).groupBy(key).agg(
+    # Next to the row's id, the filter uses the key as computed; alone, it would compute it again.
+    every = tw.select(key, "tweet_id", F.lit(None).cast("string").alias("sentiment"))
+    scored = scored_tweets(tw, lex, [key]).select(key, F.lit(None).cast("long").alias("tweet_id"), "sentiment")
+    return every.union(scored).groupBy(key).agg(
+        F.count("tweet_id").alias("tweets"),
         F.count_if(F.col("sentiment") == "Positive").alias("positive"),
         F.count_if(F.col("sentiment") == "Negative").alias("negative"),
         F.count_if(F.col("sentiment") == "Neutral").alias("neutral"),
     )
-    return per_key.join(labelled, key, "left").select(
-        key,
-        "tweets",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("positive", "negative", "neutral")],
-    )
 
 
 # ---------------------------------------------------------------------------------------
